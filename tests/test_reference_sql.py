@@ -1,0 +1,19 @@
+"""Each query with reference SQL returns the same rows as DuckDB running that SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.support import assert_same_rows, job, reference_sql, run_duckdb
+
+SQL = reference_sql()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql(spark, data_root, folder, name):
+    tables_dir = f"{data_root}/{folder}"
+    df = job(name)(spark, tables_dir)
+    cols, expected = run_duckdb(SQL[name], tables_dir)
+    assert df.columns == cols
+    assert_same_rows([tuple(r) for r in df.collect()], expected, f"{name}@{folder}")
