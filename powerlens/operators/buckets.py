@@ -96,13 +96,13 @@ def price_envelope(imb: DataFrame, days: int) -> DataFrame:
     return out.select(*SERIES, "bucket_start", "mean_price", "high", "low")
 
 
-def rolling_volatility(envelope: DataFrame, days: int) -> DataFrame:
+def rolling_volatility(envelope: DataFrame, days: int, rows: int | None = None) -> DataFrame:
     """Sample deviation of bucket means over a full window with no empty bucket.
 
-    The window runs over bucket rows, not raw intervals, so its size is bounded
-    by the number of buckets in the period.
+    The window (``rows`` buckets, by default set from ``days``) runs over bucket
+    rows, not raw intervals, so its size is bounded by the buckets in the period.
     """
-    n = rolling_window_rows(days)
+    n = rows or rolling_window_rows(days)
     w = Window.partitionBy(*SERIES).orderBy("bucket_start").rowsBetween(-(n - 1), 0)
     full = F.count("mean_price").over(w) == n
     return envelope.select(

@@ -44,10 +44,10 @@ def current_summary(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def start(spark: SparkSession, source_dir: str, dam: DataFrame, out: str, checkpoint: str,
-          glob: str = "imbalance_prices*.parquet", files_per_trigger: int = 1, available_now: bool = True):
+def start(spark: SparkSession, source_dir: str, dam: DataFrame, out: str, checkpoint: str, schema,
+          glob: str = "*.parquet", files_per_trigger: int = 1, available_now: bool = True):
+    """Start the summary stream over Parquet files of loaded imbalance rows in ``source_dir``."""
     prepare(spark)
-    schema = spark.read.parquet(tables.table_path(source_dir, "imbalance_prices")).schema
     stream = (
         spark.readStream.schema(schema).option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
@@ -61,6 +61,7 @@ def stream_daily_summary_job(spark: SparkSession, tables_dir: str, output_path:
     """Run the summary stream over the stored imbalance rows until caught up; return the summary."""
     out = output_path or new_work_path(spark, "stream-daily-summary")
     dam = tables.day_ahead(spark, tables_dir)
-    q = start(spark, tables_dir, dam, f"{out}/table", f"{out}/checkpoint", glob="imbalance_prices.parquet")
+    schema = tables.read_table(spark, tables_dir, "imbalance_prices").schema
+    q = start(spark, tables_dir, dam, f"{out}/table", f"{out}/checkpoint", schema, glob="imbalance_prices.parquet")
     q.awaitTermination()
     return current_summary(spark, f"{out}/table")
