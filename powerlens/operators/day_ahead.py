@@ -166,36 +166,59 @@ def price_zones(dam: DataFrame) -> DataFrame:
     return out.select(*SERIES, "band", "n", (F.col("n") * 100.0 / F.col("total")).alias("pct"))
 
 
-def day_ahead_summary(dam: DataFrame) -> DataFrame:
-    """Level, dispersion, shares above 100 and below 50 EUR/MWh, and their ratings."""
+def day_ahead_profile(dam: DataFrame) -> DataFrame:
+    """Every per-series day-ahead aggregate of the period views, in one pass.
+
+    Summary, peak premium, mean and latest price are projections of it; unused
+    aggregates are pruned by Catalyst.
+    """
     p = F.col("price")
-    agg = priced(dam).groupBy(*SERIES).agg(
+    hour = F.hour("start_time")
+    peak = hour.between(PEAK_HOURS[0], PEAK_HOURS[1] - 1)
+    latest_key = F.struct(F.col("start_time"), p.isNotNull(), p)
+    return dam.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(p).alias("n_prices"),
         F.avg(p).alias("mean"), F.max(p).alias("high"), F.min(p).alias("low"),
         F.stddev_samp(p).alias("sd"),
-        (F.count_if(p > 100) * 100.0 / F.count(F.lit(1))).alias("pct_above_100"),
-        (F.count_if(p < 50) * 100.0 / F.count(F.lit(1))).alias("pct_below_50"),
+        F.count_if(p > 100).alias("n_above_100"),
+        F.count_if(p < 50).alias("n_below_50"),
+        F.avg(F.when(peak, p)).alias("peak_mean"),
+        F.avg(F.when(~peak, p)).alias("offpeak_mean"),
+        F.max_by(F.struct("start_time", "price"), latest_key).alias("latest"),
     )
+
+
+def summary_columns(profile: DataFrame) -> DataFrame:
+    prof = profile.where(F.col("n_prices") > 0)
     cv_pct = cv_of(F.col("sd"), F.col("mean")) * 100.0
-    out = agg.withColumn("cv_pct", cv_pct)
+    out = prof.select(
+        *SERIES, "mean", "high", "low", "sd", cv_pct.alias("cv_pct"),
+        (F.col("n_above_100") * 100.0 / F.col("n_prices")).alias("pct_above_100"),
+        (F.col("n_below_50") * 100.0 / F.col("n_prices")).alias("pct_below_50"),
+    )
     return out.select(
-        *SERIES, "mean", "high", "low", "sd", "cv_pct", "pct_above_100", "pct_below_50",
+        "*",
         ladder("cv_pct", [(">", 60.0, "high"), (">", 35.0, "moderate")], "low").alias("cv_rating"),
         ladder("pct_above_100", [(">", 20.0, "frequent"), (">", 5.0, "occasional")], "rare")
         .alias("above_100_rating"),
     )
 
 
-def peak_offpeak_premium(dam: DataFrame) -> DataFrame:
-    """Mean price in peak hours [08:00, 20:00) UTC against the rest, and the premium in %."""
-    hour = F.hour("start_time")
-    peak = hour.between(PEAK_HOURS[0], PEAK_HOURS[1] - 1)
-    agg = priced(dam).groupBy(*SERIES).agg(
-        F.avg(F.when(peak, F.col("price"))).alias("peak_mean"),
-        F.avg(F.when(~peak, F.col("price"))).alias("offpeak_mean"),
-    )
+def day_ahead_summary(dam: DataFrame) -> DataFrame:
+    """Level, dispersion, shares above 100 and below 50 EUR/MWh, and their ratings."""
+    return summary_columns(day_ahead_profile(dam))
+
+
+def premium_columns(profile: DataFrame) -> DataFrame:
+    prof = profile.where(F.col("n_prices") > 0)
     ok = (F.col("peak_mean") != 0) & (F.col("offpeak_mean") > 0)
-    return agg.select(
+    return prof.select(
         *SERIES, "peak_mean", "offpeak_mean",
         F.when(ok, (F.col("peak_mean") / F.col("offpeak_mean") - 1) * 100.0).alias("premium_pct"),
     )
 
+
+def peak_offpeak_premium(dam: DataFrame) -> DataFrame:
+    """Mean price in peak hours [08:00, 20:00) UTC against the rest, and the premium in %."""
+    return premium_columns(day_ahead_profile(dam))

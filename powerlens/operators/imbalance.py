@@ -34,15 +34,50 @@ def cv_of(sd, mean):
     return F.when(mean > 0, safe_div(sd, mean)).otherwise(F.lit(0.0))
 
 
+def _latest_key(*cols):
+    """Sort key for 'latest row': later time, then higher values with nulls last."""
+    parts = [F.col("start_time")]
+    for c in cols:
+        parts += [F.col(c).isNotNull(), F.col(c)]
+    return F.struct(*parts)
+
+
+def imbalance_profile(imb: DataFrame) -> DataFrame:
+    """Every per-series imbalance aggregate the period metrics need, in one pass.
+
+    The period statistics, regime shares, spike, latest reading and means are
+    projections of this one aggregate. Catalyst prunes the aggregates a query
+    does not use, and a report that needs several metrics still scans and
+    shuffles the rows once. All of them combine map-side.
+    """
+    price, niv = F.col("price"), F.col("niv")
+    short, long_, unknown = niv < 0, niv >= 0, niv.isNull()
+    spike_order = F.when(price.isNotNull(), F.struct(-price, F.col("start_time"), niv.isNull(), niv))
+    return imb.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("n_all"),
+        F.count(price).alias("n_prices"),
+        F.avg(price).alias("mean_price"),
+        F.max(price).alias("peak_price"),
+        F.min(price).alias("low_price"),
+        F.stddev_samp(price).alias("sd_price"),
+        F.count(niv).alias("n_niv"),
+        F.count_if(short).alias("n_short"),
+        F.avg(F.when(short, price)).alias("short_mean"),
+        F.avg(F.when(long_, price)).alias("long_mean"),
+        F.avg(F.when(long_ | unknown, price)).alias("long_or_null_mean"),
+        F.min_by(F.struct("price", "start_time", "niv"), spike_order).alias("spike"),
+        F.max_by(F.struct("start_time", "price", "niv"), _latest_key("price", "niv")).alias("latest"),
+        F.percentile(price, [0.1, 0.25, 0.5, 0.75, 0.9]).alias("pcts"),
+    )
+
+
 def period_price_stats(imb: DataFrame) -> DataFrame:
     """Row count, mean, peak, sample deviation and CV of prices per series."""
-    stats = imb.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.avg("price").alias("mean_price"),
-        F.max("price").alias("peak_price"),
-        F.stddev_samp("price").alias("sd_price"),
+    p = imbalance_profile(imb)
+    return p.select(
+        *SERIES, F.col("n_all").alias("n_rows"), "mean_price", "peak_price", "sd_price",
+        cv_of(F.col("sd_price"), F.col("mean_price")).alias("cv"),
     )
-    return stats.withColumn("cv", cv_of(F.col("sd_price"), F.col("mean_price")))
 
 
 def trailing_24h_stats(imb: DataFrame, hours: int = 24) -> DataFrame:
@@ -68,53 +103,25 @@ def trailing_24h_stats(imb: DataFrame, hours: int = 24) -> DataFrame:
     )
 
 
-def regime_counts(imb: DataFrame) -> DataFrame:
-    """Per-series counts and price sums by regime, the inputs of every null-NIV rule."""
-    niv, price = F.col("niv"), F.col("price")
-    short, long_, unknown = niv < 0, niv >= 0, niv.isNull()
-    return imb.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("n_all"),
-        F.count(niv).alias("n_niv"),
-        F.count_if(short).alias("n_short"),
-        F.sum(F.when(short, price)).alias("short_sum"),
-        F.count(F.when(short, price)).alias("short_n"),
-        F.sum(F.when(long_, price)).alias("long_sum"),
-        F.count(F.when(long_, price)).alias("long_n"),
-        F.sum(F.when(unknown, price)).alias("null_sum"),
-        F.count(F.when(unknown, price)).alias("null_n"),
-    )
-
-
-def regime_exposure(imb: DataFrame, rules=NULL_NIV_RULES) -> DataFrame:
-    """Share of short and long intervals and the mean price of each regime.
-
-    Null NIV follows one of three rules: ``strict`` keeps it in the denominator
-    only, ``drop`` leaves it out entirely, ``complement`` counts it as long.
-    """
-    c = regime_counts(imb)
-    short_mean = safe_div(F.col("short_sum"), F.col("short_n"))
-    long_mean = safe_div(F.col("long_sum"), F.col("long_n"))
-    long_with_null = safe_div(
-        F.coalesce(F.col("long_sum"), F.lit(0.0)) + F.coalesce(F.col("null_sum"), F.lit(0.0)),
-        F.col("long_n") + F.col("null_n"),
-    )
+def regime_rows(profile: DataFrame, rules=NULL_NIV_RULES) -> DataFrame:
+    """Regime shares and means per series and null-NIV rule, from the profile."""
     pct_all = safe_div(F.col("n_short") * 100.0, F.col("n_all"))
     pct_known = safe_div(F.col("n_short") * 100.0, F.col("n_niv"))
     per_rule = {
-        "strict": (pct_all, long_mean),
-        "drop": (pct_known, long_mean),
-        "complement": (pct_all, long_with_null),
+        "strict": (pct_all, F.col("long_mean")),
+        "drop": (pct_known, F.col("long_mean")),
+        "complement": (pct_all, F.col("long_or_null_mean")),
     }
     rows = F.array(*[
         F.struct(
             F.lit(r).alias("rule"),
             per_rule[r][0].alias("pct_short"),
-            short_mean.alias("short_mean"),
+            F.col("short_mean").alias("short_mean"),
             per_rule[r][1].alias("long_mean"),
         )
         for r in rules
     ])
-    out = c.select(*SERIES, F.inline(rows))
+    out = profile.select(*SERIES, F.inline(rows))
     return out.select(
         *SERIES, "rule", "pct_short",
         (F.lit(100.0) - F.col("pct_short")).alias("pct_long"),
@@ -122,19 +129,19 @@ def regime_exposure(imb: DataFrame, rules=NULL_NIV_RULES) -> DataFrame:
     )
 
 
-def price_spike(imb: DataFrame) -> DataFrame:
-    """Highest price, its earliest time, the regime then and its ratio to the mean.
+def regime_exposure(imb: DataFrame, rules=NULL_NIV_RULES) -> DataFrame:
+    """Share of short and long intervals and the mean price of each regime.
 
-    The spike row is the minimum of (-price, start_time, niv nulls last), a
-    partial aggregate, so a hot series still combines map-side.
+    Null NIV follows one of three rules: ``strict`` keeps it in the denominator
+    only, ``drop`` leaves it out entirely, ``complement`` counts it as long.
     """
-    p = imb.where(F.col("price").isNotNull())
-    order = F.struct(-F.col("price"), F.col("start_time"), F.col("niv").isNull(), F.col("niv"))
-    agg = p.groupBy(*SERIES).agg(
-        F.min_by(F.struct("price", "start_time", "niv"), order).alias("spike"),
-        F.avg("price").alias("mean_price"),
-    )
-    return agg.select(
+    return regime_rows(imbalance_profile(imb), rules)
+
+
+def spike_columns(profile: DataFrame) -> DataFrame:
+    """The spike of each series with prices, from the profile."""
+    p = profile.where(F.col("n_prices") > 0)
+    return p.select(
         *SERIES,
         F.col("spike.price").alias("spike_price"),
         F.col("spike.start_time").alias("spike_time"),
@@ -145,26 +152,23 @@ def price_spike(imb: DataFrame) -> DataFrame:
     )
 
 
-def _latest_key(*cols):
-    """Sort key for 'latest row': later time, then higher values with nulls last."""
-    parts = [F.col("start_time")]
-    for c in cols:
-        parts += [F.col(c).isNotNull(), F.col(c)]
-    return F.struct(*parts)
+def price_spike(imb: DataFrame) -> DataFrame:
+    """Highest price, its earliest time, the regime then and its ratio to the mean.
 
+    The spike row is the minimum of (-price, start_time, niv nulls last), a
+    partial aggregate, so a hot series still combines map-side.
+    """
+    return spike_columns(imbalance_profile(imb))
 
-def latest_snapshot(imb: DataFrame, dam: DataFrame) -> DataFrame:
-    """Latest imbalance reading and state beside the latest day-ahead price.
 
-    The two times can differ; this is not an as-of join.
-    """
-    i = imb.groupBy(*SERIES).agg(
-        F.max_by(F.struct("start_time", "price", "niv"), _latest_key("price", "niv")).alias("i")
-    )
-    d = dam.groupBy(*SERIES).agg(
+def day_ahead_latest(dam: DataFrame) -> DataFrame:
+    return dam.groupBy(*SERIES).agg(
         F.max_by(F.struct("start_time", "price"), _latest_key("price")).alias("d")
     )
-    j = i.join(d, list(SERIES), "full")
+
+
+def snapshot_columns(imb_profile: DataFrame, dam_latest: DataFrame) -> DataFrame:
+    j = imb_profile.select(*SERIES, F.col("latest").alias("i")).join(dam_latest, list(SERIES), "full")
     return j.select(
         *SERIES,
         F.col("i.start_time").alias("imb_time"),
@@ -177,6 +181,14 @@ def latest_snapshot(imb: DataFrame, dam: DataFrame) -> DataFrame:
     )
 
 
+def latest_snapshot(imb: DataFrame, dam: DataFrame) -> DataFrame:
+    """Latest imbalance reading and state beside the latest day-ahead price.
+
+    The two times can differ; this is not an as-of join.
+    """
+    return snapshot_columns(imbalance_profile(imb), day_ahead_latest(dam))
+
+
 def latest_readings(imb: DataFrame, n: int = 96) -> DataFrame:
     """The ``n`` newest intervals per series with their direction and max |niv|.
 

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from powerlens import SERIES
-from powerlens.operators import buckets, daily, distributions, flips, imbalance as imb_ops
+from powerlens.operators import buckets, distributions, flips
 from powerlens.operators.imbalance import cv_of
 from powerlens.operators.prep import distinct_by_day
+from powerlens.plans.views import feeds_side_by_side
 from powerlens.plans.defaults import HISTORY_END, HISTORY_START
 from powerlens.sources import tables
 
@@ -31,28 +32,21 @@ def _number(df: DataFrame, rules: Column) -> DataFrame:
     return out.select(*SERIES, (F.col("i") + 1).cast("int").alias("seq"), "r.rule", "r.level", "r.metric")
 
 
-def _price_stats(imb: DataFrame) -> DataFrame:
-    return imb.groupBy(*SERIES).agg(
-        F.count("price").alias("n_prices"),
-        F.avg("price").alias("mean_price"),
-        F.stddev_samp("price").alias("sd_price"),
-        F.count("niv").alias("n_niv"),
-        F.count_if(F.col("niv") < 0).alias("n_short"),
-    )
-
-
-def market_commentary(imb: DataFrame, imb_by_day: DataFrame, dam: DataFrame) -> DataFrame:
+def market_commentary(imb_by_day: DataFrame, dam: DataFrame) -> DataFrame:
     """Direction, volatility, spike, flip-rate and basis observations in fixed order."""
-    keys = imb.select(*SERIES).unionByName(dam.select(*SERIES)).distinct()
-    s = _price_stats(imb)
-    spike = imb_ops.price_spike(imb).select(*SERIES, "ratio")
-    rate = flips.flip_rate(imb_by_day).select(*SERIES, "flips_per_day")
-    basis = daily.period_basis(imb, dam).select(*SERIES, "basis", "dam_mean")
-    j = keys.join(s, list(SERIES), "left").join(spike, list(SERIES), "left").join(rate, list(SERIES), "left").join(basis, list(SERIES), "left")
+    mean = F.col("mean_price")
+    imb_cols = {
+        "n_prices": F.col("n_prices"),
+        "pct_short": F.try_divide(F.col("n_short") * 100.0, F.col("n_niv")),
+        "cv": cv_of(F.col("sd_price"), mean),
+        "ratio": F.when(mean > 0, F.col("spike.price") / mean).otherwise(F.lit(1.0)),
+        "imb_mean": mean,
+    }
+    j = feeds_side_by_side(imb_by_day, dam, imb_cols, {"dam_mean": F.col("mean")})
+    j = j.join(flips.flip_rate(imb_by_day).select(*SERIES, "flips_per_day"), list(SERIES), "left")
     has_prices = F.coalesce(F.col("n_prices"), F.lit(0)) > 0
-    pct_short = F.try_divide(F.col("n_short") * 100.0, F.col("n_niv"))
-    cv = cv_of(F.col("sd_price"), F.col("mean_price"))
-    ratio, fpd, b = F.col("ratio"), F.col("flips_per_day"), F.col("basis")
+    pct_short, cv, ratio, fpd = F.col("pct_short"), F.col("cv"), F.col("ratio"), F.col("flips_per_day")
+    b = F.col("imb_mean") - F.col("dam_mean")
     rules = F.when(~has_prices, F.array(_rule("insufficient_data", F.lit(None), F.lit(None)))).otherwise(F.array(
         _rule("direction", F.when(pct_short > 65, "short").when(pct_short < 35, "long").otherwise("mixed"), pct_short),
         _rule("volatility", F.when(cv > 0.9, "high").when(cv > 0.45, "moderate").otherwise("contained"), cv),
@@ -65,24 +59,22 @@ def market_commentary(imb: DataFrame, imb_by_day: DataFrame, dam: DataFrame) ->
 
 def period_chart_notes(imb: DataFrame, dam: DataFrame, days: int) -> DataFrame:
     """Trend, volatility shift, dearest and cheapest hour and day, and basis notes."""
-    s = _price_stats(imb)
+    mean = F.col("mean_price")
+    imb_cols = {"cv_pct": cv_of(F.col("sd_price"), mean) * 100.0, "imb_mean": mean}
+    j = feeds_side_by_side(imb, dam, imb_cols, {"dam_mean": F.col("mean")}).where(F.col("cv_pct").isNotNull())
     trend = buckets.imbalance_trend(imb, days).select(*SERIES, "trend_pct", "direction")
     env = buckets.price_envelope(imb, days)
     vol = buckets.volatility_shift(buckets.rolling_volatility(env, days))
-    cells = distributions.heatmap_cells(distributions.tag_feeds(imb, dam)).where(F.col("feed") == "imbalance")
+    cells = distributions.heatmap_cells(imb.withColumn("feed", F.lit("imbalance")))
     ext = distributions.heatmap_extremes(cells).drop("feed")
-    basis = daily.period_basis(imb, dam).select(*SERIES, "basis", "dam_mean")
-    j = (
-        s.join(trend, list(SERIES), "left").join(vol, list(SERIES), "left")
-        .join(ext, list(SERIES), "left").join(basis, list(SERIES), "left")
-    )
-    cv_pct = cv_of(F.col("sd_price"), F.col("mean_price")) * 100.0
+    for part in (trend, vol, ext):
+        j = j.join(part, list(SERIES), "left")
     latest, mean_sd = F.col("latest_sd"), F.col("mean_sd")
     vol_level = (
         F.when(latest > mean_sd * 1.4, "spiking").when(latest < mean_sd * 0.6, "compressed")
-        .when(cv_pct > 60, "dispersed")
+        .when(F.col("cv_pct") > 60, "dispersed")
     )
-    b = F.col("basis")
+    b = F.col("imb_mean") - F.col("dam_mean")
 
     def hour_note(name, hour, price):
         return _rule(name, F.lpad(F.col(hour).cast("string"), 2, "0"), F.col(price), F.col(hour).isNotNull())
@@ -104,16 +96,18 @@ def period_chart_notes(imb: DataFrame, dam: DataFrame, days: int) -> DataFrame:
 
 def budget_guidance(imb: DataFrame, dam: DataFrame) -> DataFrame:
     """Cost warning or favourable note from the basis, else the price range; always the context."""
-    basis = daily.period_basis(imb, dam).select(*SERIES, "basis", F.col("imb_mean").alias("mean_price"))
-    imb_feed = imb.select(*SERIES, "price").withColumn("feed", F.lit("imbalance"))
-    pct = distributions.price_percentiles(imb_feed).select(*SERIES, "p10", "p90")
-    reg = imb_ops.regime_exposure(imb, ("complement",)).select(*SERIES, "pct_short", "short_mean", "long_mean")
-    j = basis.join(pct, list(SERIES), "left").join(reg, list(SERIES), "left")
-    b = F.col("basis")
+    priced = F.col("n_prices") > 0
+    imb_cols = {
+        "p10": F.when(priced, F.col("pcts")[0]), "p90": F.when(priced, F.col("pcts")[4]),
+        "pct_short": F.try_divide(F.col("n_short") * 100.0, F.col("n_all")),
+        "short_mean": F.col("short_mean"), "long_mean": F.col("long_or_null_mean"), "mean_price": F.col("mean_price"),
+    }
+    j = feeds_side_by_side(imb, dam, imb_cols, {"dam_mean": F.col("mean")}).where(F.col("pct_short").isNotNull())
+    b = F.col("mean_price") - F.col("dam_mean")
     return j.select(
         *SERIES,
         F.when(b > 10, "cost_warning").when(b < -10, "favourable").otherwise("range").alias("guidance"),
-        "basis", "p10", "p90", "pct_short", "short_mean", "long_mean", "mean_price",
+        b.alias("basis"), "p10", "p90", "pct_short", "short_mean", "long_mean", "mean_price",
     )
 
 
@@ -124,13 +118,15 @@ def _load(spark, d):
 
 
 def market_commentary_job(spark, tables_dir):
-    imb, by_day, dam = _load(spark, tables_dir)
-    return market_commentary(imb, by_day, dam)
+    _, by_day, dam = _load(spark, tables_dir)
+    return market_commentary(by_day, dam)
 
 
 def period_chart_notes_job(spark, tables_dir, start: date = HISTORY_START, end: date = HISTORY_END):
-    return period_chart_notes(tables.imbalance(spark, tables_dir), tables.day_ahead(spark, tables_dir), buckets.range_days(start, end))
+    _, by_day, dam = _load(spark, tables_dir)
+    return period_chart_notes(by_day, dam, buckets.range_days(start, end))
 
 
 def budget_guidance_job(spark, tables_dir):
-    return budget_guidance(tables.imbalance(spark, tables_dir), tables.day_ahead(spark, tables_dir))
+    _, by_day, dam = _load(spark, tables_dir)
+    return budget_guidance(by_day, dam)

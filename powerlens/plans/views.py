@@ -1,68 +1,112 @@
-"""One-row-per-series views that combine the period metrics of each dashboard tab."""
+"""One-row-per-series views that combine the period metrics of each dashboard tab.
+
+Each view reads the imbalance feed through one de-duplicated, day-partitioned
+input, computes one profile aggregate per feed, projects it once into a wide
+row per series, and full-joins the two feeds. The only other pass is the
+per-day flip count, which shares the same de-duplicated input.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from powerlens import SERIES
-from powerlens.operators import daily, day_ahead, distributions, flips, imbalance as imb_ops
+from powerlens.functions import safe_div, state_of
+from powerlens.operators import day_ahead, flips, imbalance as imb_ops
+from powerlens.operators.imbalance import cv_of
 from powerlens.operators.prep import distinct_by_day
-from powerlens.plans.commentary import budget_guidance
 from powerlens.sources import tables
 
 
-def _left(base: DataFrame, *parts: DataFrame) -> DataFrame:
-    out = base
-    for p in parts:
-        out = out.join(p, list(SERIES), "left")
-    return out
+def feeds_side_by_side(imb_by_day: DataFrame, dam: DataFrame, imb_cols: dict, dam_cols: dict) -> DataFrame:
+    """Full join of one projection of each feed's profile on the series keys."""
+    ip = imb_ops.imbalance_profile(imb_by_day)
+    dp = day_ahead.day_ahead_profile(dam)
+    i = ip.select(*SERIES, *[c.alias(k) for k, c in imb_cols.items()])
+    d = dp.select(*SERIES, *[c.alias(k) for k, c in dam_cols.items()])
+    return i.join(d, list(SERIES), "full")
 
 
-def monitor_report(imb: DataFrame, imb_by_day: DataFrame, dam: DataFrame, availability: DataFrame) -> DataFrame:
-    """Latest reading, period statistics, regime split, spike, flip rate, basis and availability."""
-    keys = imb.select(*SERIES).unionByName(dam.select(*SERIES)).distinct()
-    snap = imb_ops.latest_snapshot(imb, dam).select(
-        *SERIES, "imb_time", "imb_price", "imb_niv", "imb_state", "dam_price", F.col("basis").alias("latest_basis")
+def _availability(imb_rows: Column, dam_rows: Column) -> Column:
+    i, d = F.coalesce(imb_rows, F.lit(0)), F.coalesce(dam_rows, F.lit(0))
+    return (
+        F.when((i > 0) & (d > 0), "both").when(i > 0, "imbalance_only")
+        .when(d > 0, "day_ahead_only").otherwise("none")
     )
-    stats = imb_ops.period_price_stats(imb)
-    reg = imb_ops.regime_exposure(imb, ("strict",)).select(*SERIES, "pct_short", "short_mean", "long_mean")
-    spike = imb_ops.price_spike(imb).select(*SERIES, "spike_price", "spike_time", F.col("ratio").alias("spike_ratio"))
+
+
+def monitor_report(imb_by_day: DataFrame, dam: DataFrame) -> DataFrame:
+    """Latest reading, period statistics, regime split, spike, flip rate, basis and availability."""
+    mean = F.col("mean_price")
+    imb_cols = {
+        "imb_time": F.col("latest.start_time"), "imb_price": F.col("latest.price"), "imb_niv": F.col("latest.niv"),
+        "n_rows": F.col("n_all"), "mean_price": mean, "peak_price": F.col("peak_price"), "sd_price": F.col("sd_price"),
+        "cv": cv_of(F.col("sd_price"), mean),
+        "pct_short": safe_div(F.col("n_short") * 100.0, F.col("n_all")),
+        "short_mean": F.col("short_mean"), "long_mean": F.col("long_mean"),
+        "spike_price": F.col("spike.price"), "spike_time": F.col("spike.start_time"),
+        "spike_ratio": F.when(F.col("n_prices") > 0, F.when(mean > 0, F.col("spike.price") / mean).otherwise(F.lit(1.0))),
+    }
+    dam_cols = {"dam_price": F.col("latest.price"), "dam_mean": F.col("mean"), "dam_rows": F.col("n_rows")}
+    j = feeds_side_by_side(imb_by_day, dam, imb_cols, dam_cols)
     rate = flips.flip_rate(imb_by_day).select(*SERIES, "flips_per_day")
-    basis = daily.period_basis(imb, dam).select(*SERIES, "basis")
-    out = _left(keys, snap, stats, reg, spike, rate, basis, availability.select(*SERIES, "availability"))
+    out = j.join(rate, list(SERIES), "left")
+    has_imb = F.col("n_rows").isNotNull()
     return out.select(
-        *SERIES, "imb_time", "imb_price", "imb_niv", "imb_state", "dam_price", "latest_basis",
+        *SERIES, "imb_time", "imb_price", "imb_niv",
+        F.when(has_imb, state_of(F.col("imb_niv"))).alias("imb_state"),
+        "dam_price", (F.col("imb_price") - F.col("dam_price")).alias("latest_basis"),
         "n_rows", "mean_price", "peak_price", "sd_price", "cv", "pct_short", "short_mean", "long_mean",
-        "spike_price", "spike_time", "spike_ratio", "flips_per_day", "basis", "availability",
+        "spike_price", "spike_time", "spike_ratio", "flips_per_day",
+        (F.col("mean_price") - F.col("dam_mean")).alias("basis"),
+        _availability(F.col("n_rows"), F.col("dam_rows")).alias("availability"),
     )
 
 
-def commercial_report(imb: DataFrame, dam: DataFrame) -> DataFrame:
+def commercial_report(imb_by_day: DataFrame, dam: DataFrame) -> DataFrame:
     """Capture rates, basis, percentiles, short share, day-ahead dispersion, premium and guidance."""
-    keys = imb.select(*SERIES).unionByName(dam.select(*SERIES)).distinct()
-    cap = daily.capture_rates(imb, dam).select(*SERIES, "overall_rate", "long_rate", "short_rate")
-    basis = daily.period_basis(imb, dam).select(*SERIES, "basis")
-    imb_feed = imb.select(*SERIES, "price").withColumn("feed", F.lit("imbalance"))
-    pct = distributions.price_percentiles(imb_feed).select(*SERIES, "p10", "p50", "p90")
-    reg = imb_ops.regime_exposure(imb, ("complement",)).select(*SERIES, "pct_short")
-    summ = day_ahead.day_ahead_summary(dam).select(*SERIES, F.col("mean").alias("dam_mean"), F.col("cv_pct").alias("dam_cv_pct"))
-    prem = day_ahead.peak_offpeak_premium(dam).select(*SERIES, "premium_pct")
-    guide = budget_guidance(imb, dam).select(*SERIES, "guidance")
-    out = _left(keys, cap, basis, pct, reg, summ, prem, guide)
-    return out.select(
-        *SERIES, "overall_rate", "long_rate", "short_rate", "basis", "p10", "p50", "p90", "pct_short",
-        "dam_mean", "dam_cv_pct", "premium_pct", "guidance",
+    priced = F.col("n_prices") > 0
+    imb_cols = {
+        "overall_mean": F.col("mean_price"), "long_mean": F.col("long_or_null_mean"), "short_mean": F.col("short_mean"),
+        "p10": F.when(priced, F.col("pcts")[0]), "p50": F.when(priced, F.col("pcts")[2]), "p90": F.when(priced, F.col("pcts")[4]),
+        "pct_short": safe_div(F.col("n_short") * 100.0, F.col("n_all")),
+    }
+    dam_priced = F.col("n_prices") > 0
+    dam_cols = {
+        "dam_mean": F.col("mean"),
+        "dam_cv_pct": F.when(dam_priced, cv_of(F.col("sd"), F.col("mean")) * 100.0),
+        "premium_pct": F.when(
+            dam_priced & (F.col("peak_mean") != 0) & (F.col("offpeak_mean") > 0),
+            (F.col("peak_mean") / F.col("offpeak_mean") - 1) * 100.0,
+        ),
+    }
+    j = feeds_side_by_side(imb_by_day, dam, imb_cols, dam_cols)
+    dm = F.col("dam_mean")
+
+    def rate(c):
+        m = F.col(c)
+        return F.when(dm.isNotNull() & (dm > 0) & m.isNotNull() & (m != 0), m * 100.0 / dm)
+
+    basis = F.col("overall_mean") - dm
+    has_imb = F.col("overall_mean").isNotNull() | F.col("pct_short").isNotNull()
+    return j.select(
+        *SERIES, rate("overall_mean").alias("overall_rate"), rate("long_mean").alias("long_rate"),
+        rate("short_mean").alias("short_rate"), basis.alias("basis"), "p10", "p50", "p90", "pct_short",
+        "dam_mean", "dam_cv_pct", "premium_pct",
+        F.when(has_imb, F.when(basis > 10, "cost_warning").when(basis < -10, "favourable").otherwise("range")).alias("guidance"),
     )
 
 
-def monitor_report_job(spark, tables_dir):
-    from powerlens.plans.imbalance import feed_availability
+def _inputs(spark, d):
+    imb = distinct_by_day(tables.read_table(spark, d, "imbalance_prices").select(*tables.IMBALANCE_COLUMNS))
+    return imb, tables.day_ahead(spark, d)
 
-    imb = tables.imbalance(spark, tables_dir)
-    by_day = distinct_by_day(tables.read_table(spark, tables_dir, "imbalance_prices").select(*tables.IMBALANCE_COLUMNS))
-    return monitor_report(imb, by_day, tables.day_ahead(spark, tables_dir), feed_availability(spark, tables_dir))
+
+def monitor_report_job(spark, tables_dir):
+    return monitor_report(*_inputs(spark, tables_dir))
 
 
 def commercial_report_job(spark, tables_dir):
-    return commercial_report(tables.imbalance(spark, tables_dir), tables.day_ahead(spark, tables_dir))
+    return commercial_report(*_inputs(spark, tables_dir))
+

@@ -116,7 +116,7 @@ def test_imbalance_percentiles(spark):
 
 def test_commentary_and_guidance(spark):
     imb, dam = imbalance_df(spark), dam_df(spark)
-    notes = market_commentary(imb, distinct_by_day(imb), dam).orderBy("seq").collect()
+    notes = market_commentary(distinct_by_day(imb), dam).orderBy("seq").collect()
     assert [(n.rule, n.level) for n in notes] == [
         ("direction", "mixed"), ("volatility", "high"), ("spike", "significant"), ("basis", "above"),
     ]
@@ -126,7 +126,7 @@ def test_commentary_and_guidance(spark):
 def test_commentary_without_prices(spark):
     rows = imbalance_rows(prices=[None, None], nivs=[1.0, -1.0])
     imb = imbalance_df(spark, rows)
-    notes = market_commentary(imb, distinct_by_day(imb), dam_df(spark).limit(0)).collect()
+    notes = market_commentary(distinct_by_day(imb), dam_df(spark).limit(0)).collect()
     assert [(n.seq, n.rule, n.level, n.metric) for n in notes] == [(1, "insufficient_data", None, None)]
 
 
