@@ -94,3 +94,8 @@ def scenario_comparison(spark, tables_dir, as_of: date = AS_OF):
 
 def forecast_report(spark, tables_dir, as_of: date = AS_OF):
     return ops.forecast_report(rank_scenarios(spark, tables_dir), curves(spark, tables_dir), tables.imbalance(spark, tables_dir), as_of)
+
+
+def curve_issues(spark, tables_dir):
+    """Scenarios whose curve could not be built: no readable download, or a file no layout fits."""
+    return curve_src.curve_issues(*_defs_files(spark, tables_dir))

@@ -191,3 +191,24 @@ def export_scenario_comparison_csv(spark, tables_dir, as_of: date = AS_OF, outpu
     out = output_path or new_work_path(spark, "scenario-comparison-csv")
     csv_sink.export_csv(scenario_comparison(spark, tables_dir, as_of), out)
     return csv_sink.read_csv(spark, out, SCENARIO_COMPARISON_SCHEMA)
+
+
+def report_quarantine(spark, tables_dir):
+    """Chosen accepted report documents of both kinds that are not well-formed XML."""
+    files = _files(spark, tables_dir)
+    imb = reports.quarantined(files, "imbalance").withColumn("kind", F.lit("imbalance"))
+    dam = reports.quarantined(files, "day_ahead").withColumn("kind", F.lit("day_ahead"))
+    return imb.unionByName(dam).select("doc_id", *SERIES, "kind", "name", "location", "fetched_at")
+
+
+def missing_reports(spark, tables_dir):
+    """Due reports over the days the landed names cover that failed or were never fetched."""
+    files = _files(spark, tables_dir)
+    parts = [due_report_flags(files.where(F.col("kind") == k), k) for k in ("imbalance", "day_ahead")]
+    parts = [p for p in parts if p is not None]
+    if not parts:
+        return reports.resolve_reports(reports.report_manifest(files, AS_OF, AS_OF), files).limit(0)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -22,7 +22,7 @@ def job(name: str):
     """The (spark, tables_dir) job for a query name."""
     for m in PLAN_MODULES:
         mod = importlib.import_module(f"powerlens.plans.{m}")
-        for candidate in (name, f"{name}_job"):
+        for candidate in (f"{name}_job", name):
             fn = getattr(mod, candidate, None)
             if callable(fn) and getattr(fn, "__module__", "") == mod.__name__:
                 return fn
