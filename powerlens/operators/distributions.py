@@ -161,7 +161,8 @@ def intraday_box_stats(imb: DataFrame) -> DataFrame:
     """Box-plot statistics of prices per series and UTC hour of day.
 
     Quartiles come from one aggregate; whiskers and outliers from a second pass
-    over the rows joined to their hour's fences.
+    over the rows joined to their hour's statistics, which are carried through
+    as grouping columns rather than joined back a second time.
     """
     p = priced(imb).withColumn("hour", F.hour("start_time"))
     keys = [*SERIES, "hour"]
@@ -173,15 +174,14 @@ def intraday_box_stats(imb: DataFrame) -> DataFrame:
     ).select(*keys, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
              F.col("q")[2].alias("q3"), "mean", "sd")
     s = s.withColumn("iqr", F.col("q3") - F.col("q1"))
+    stats = ["n", "q1", "median", "q3", "iqr", "mean", "sd"]
     lo_f = F.col("q1") - F.col("iqr") * 1.5
     hi_f = F.col("q3") + F.col("iqr") * 1.5
-    fences = s.select(*keys, lo_f.alias("lo_f"), hi_f.alias("hi_f"))
-    w = p.join(fences, keys).groupBy(*keys).agg(
-        F.min(F.when(F.col("price") >= F.col("lo_f"), F.col("price"))).alias("lower_whisker"),
-        F.max(F.when(F.col("price") <= F.col("hi_f"), F.col("price"))).alias("upper_whisker"),
-        F.count_if((F.col("price") < F.col("lo_f")) | (F.col("price") > F.col("hi_f"))).alias("n_outliers"),
+    out = p.select(*keys, "price").join(s, keys).groupBy(*keys, *stats).agg(
+        F.min(F.when(F.col("price") >= lo_f, F.col("price"))).alias("lower_whisker"),
+        F.max(F.when(F.col("price") <= hi_f, F.col("price"))).alias("upper_whisker"),
+        F.count_if((F.col("price") < lo_f) | (F.col("price") > hi_f)).alias("n_outliers"),
     )
-    out = s.join(w, keys)
     return out.select(
         *SERIES, F.col("hour").cast("int"), F.col("n").cast("bigint"), "q1", "median", "q3", "iqr",
         "lower_whisker", "upper_whisker", F.col("n_outliers").cast("bigint"), "mean", "sd",

@@ -193,16 +193,18 @@ def latest_readings(imb: DataFrame, n: int = 96) -> DataFrame:
     """The ``n`` newest intervals per series with their direction and max |niv|.
 
     ``row_number() <= n`` lets Spark cut each partition to its top ``n`` before
-    the shuffle, so the cost does not grow with the length of a series.
+    the shuffle, so the cost does not grow with the length of a series. The
+    largest |niv| is a window over the at most ``n`` kept rows of each series.
     """
     from pyspark.sql import Window
 
-    w = Window.partitionBy(*SERIES).orderBy(
+    by_series = Window.partitionBy(*SERIES)
+    w = by_series.orderBy(
         F.col("start_time").desc(), F.col("price").desc_nulls_last(), F.col("niv").desc_nulls_last()
     )
     top = imb.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    m = top.groupBy(*SERIES).agg(F.max(F.abs("niv")).alias("max_abs"))
-    out = top.join(m, list(SERIES))
+    max_abs = F.max(F.abs("niv")).over(by_series)
+    out = top.withColumn("max_abs", max_abs)
     return out.select(
         *SERIES, F.col("rank").cast("int").alias("rank"), "start_time", "price", "niv",
         direction_of("niv").alias("direction"),

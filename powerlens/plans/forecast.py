@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from powerlens.operators import forecast as ops
 from powerlens.plans.defaults import AS_OF
-from powerlens.session import new_work_path
+from powerlens.session import checkpoint_root, new_work_path
 from powerlens.sources import curves as curve_src
 from powerlens.sources import scenarios as scen_src
 from powerlens.sources import tables
@@ -52,6 +52,16 @@ def curves(spark, tables_dir):
     return curve_src.ingest_forecast_curves(*_defs_files(spark, tables_dir))
 
 
+def materialized_curves(spark, tables_dir):
+    """The curves table checkpointed under the shared checkpoint folder.
+
+    Jobs that use the curves more than once read this copy instead of parsing
+    the downloads again; the checkpoint also cuts the lineage to the raw bodies.
+    """
+    checkpoint_root(spark)
+    return curves(spark, tables_dir).checkpoint(eager=True)
+
+
 def ingest_forecast_curves(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the curves table and a table of scenarios with no file or an empty curve.
 
@@ -93,7 +103,8 @@ def scenario_comparison(spark, tables_dir, as_of: date = AS_OF):
 
 
 def forecast_report(spark, tables_dir, as_of: date = AS_OF):
-    return ops.forecast_report(rank_scenarios(spark, tables_dir), curves(spark, tables_dir), tables.imbalance(spark, tables_dir), as_of)
+    c = materialized_curves(spark, tables_dir)
+    return ops.forecast_report(rank_scenarios(spark, tables_dir), c, tables.imbalance(spark, tables_dir), as_of)
 
 
 def curve_issues(spark, tables_dir):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from powerlens.functions import num
+from powerlens.sources.tables import spread_documents
 
 GRID_TIME_FORMAT = "dd MMMM yyyy HH:mm"
 
@@ -30,7 +31,7 @@ def parse_grid_feeds(files: DataFrame, feed_columns: DataFrame) -> DataFrame:
     value columns take positions 1, 2, ... in order. Lines whose time does not
     parse are dropped; a cell of '-', empty or non-numeric text reads as null.
     """
-    docs = readable_grid_files(files).select(
+    docs = spread_documents(readable_grid_files(files)).select(
         "doc_id", "market", "zone", "feed",
         F.split(F.col("body"), r"\r?\n").alias("lines"),
     )

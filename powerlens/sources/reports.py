@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from powerlens import SERIES
 from powerlens.functions import num
+from powerlens.sources.tables import spread_documents
 
 MIN_BODY_CHARS = 500
 INTERVALS_PER_DAY = 288
@@ -103,7 +104,7 @@ XML_OPTIONS = {
 def parse_documents(docs: DataFrame, row_tag: str = "Row", fields=REPORT_FIELDS) -> DataFrame:
     """Parse each body; adds ``rows`` (array of attribute structs) and ``malformed``."""
     x = F.from_xml(F.col("body"), _xml_schema(row_tag, fields), XML_OPTIONS)
-    return docs.withColumn("_x", x).select(
+    return spread_documents(docs).withColumn("_x", x).select(
         "*", F.col(f"_x.`{row_tag}`").alias("rows"), F.col("_x._corrupt_record").isNotNull().alias("malformed")
     ).drop("_x")
 

@@ -32,3 +32,17 @@ def imbalance(spark: SparkSession, folder: str) -> DataFrame:
 def day_ahead(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct day-ahead rows: an exact repeated row counts once."""
     return read_table(spark, folder, "dam_prices").select(*DAY_AHEAD_COLUMNS).distinct()
+
+
+def spread_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Spread a table of whole documents over the cluster before parsing.
+
+    Parsing a document is CPU work that expands it into many rows. When the
+    scan yields fewer partitions than the cluster has cores (a few large files),
+    the documents are hash-partitioned by ``key``; a scan that is already wide
+    is left alone, so no shuffle of raw bodies is added at scale.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores, key)
+    return docs
