@@ -47,17 +47,32 @@ def bucket_of(grain: str):
     return F.date_trunc(grain, ts)
 
 
-def with_spine(agg: DataFrame, grain: str, fill: dict) -> DataFrame:
-    """Left-join bucket aggregates onto every bucket from each series' first to last."""
-    bounds = agg.groupBy(*SERIES).agg(F.min("bucket_start").alias("b0"), F.max("bucket_start").alias("b1"))
-    spine = bounds.select(
-        *SERIES,
-        F.explode(F.sequence("b0", "b1", F.expr(STEP[grain]))).alias("bucket_start"),
+def fill_gaps(agg: DataFrame, time_col: str, step: str, fill: dict | None = None) -> DataFrame:
+    """Insert the empty buckets between each series' consecutive buckets.
+
+    Each aggregated row expands into itself plus the empty buckets up to the
+    next row (``lead`` over the series' bucket rows), so the gaps appear in the
+    same pass without a bounds aggregate or a join. The window runs over
+    already-aggregated bucket rows, whose number is bounded by the period.
+    """
+    fill = fill or {}
+    step_e = F.expr(step)
+    w = Window.partitionBy(*SERIES).orderBy(time_col)
+    t = F.col(time_col)
+    stop = F.greatest(t, F.coalesce(F.lead(time_col).over(w) - step_e, t))
+    values = [c for c in agg.columns if c not in (*SERIES, time_col)]
+    bounded = agg.withColumn("_stop", stop)
+    slots = bounded.select(*SERIES, *values, F.posexplode(F.sequence(t, F.col("_stop"), step_e)).alias("_i", "_t"))
+    first = F.col("_i") == 0
+    return slots.select(
+        *SERIES, F.col("_t").alias(time_col),
+        *[(F.when(first, F.col(c)).otherwise(F.lit(fill[c])) if c in fill else F.when(first, F.col(c))).alias(c) for c in values],
     )
-    out = spine.join(agg, [*SERIES, "bucket_start"], "left")
-    for c, v in fill.items():
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
-    return out
+
+
+def with_spine(agg: DataFrame, grain: str, fill: dict) -> DataFrame:
+    """Every bucket from each series' first to last, empty ones included."""
+    return fill_gaps(agg, "bucket_start", STEP[grain], fill)
 
 
 def _bucket_stats(imb: DataFrame, grain: str) -> DataFrame:

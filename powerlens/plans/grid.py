@@ -19,7 +19,7 @@ def align_grid_feeds(spark, tables_dir):
 
 
 def grid_hourly(spark, tables_dir):
-    return ops.grid_hourly(align_grid_feeds(spark, tables_dir))
+    return ops.hourly_from_readings(parse_grid_feeds(spark, tables_dir))
 
 
 def derive_carbon_intensity(spark, tables_dir):
