@@ -150,9 +150,9 @@ def half_period_trend(buckets: DataFrame, value: str, threshold: float, order: s
     comes from ``row_number`` over bucket rows, which are already aggregated.
     """
     w = Window.partitionBy(*SERIES).orderBy(order)
-    ranked = buckets.withColumn("_rn", F.row_number().over(w))
-    n = buckets.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n_buckets"))
-    j = ranked.join(n, list(SERIES))
+    j = buckets.withColumn("_rn", F.row_number().over(w)).withColumn(
+        "n_buckets", F.count(F.lit(1)).over(Window.partitionBy(*SERIES))
+    )
     half = F.greatest(F.floor(F.col("n_buckets") / 2), F.lit(1))
     agg = j.groupBy(*SERIES, "n_buckets").agg(
         F.avg(F.when(F.col("_rn") <= half, F.col(value))).alias("first_mean"),

@@ -79,10 +79,10 @@ def day_ahead_trend_kpis(daily: DataFrame, rows: int = 7) -> DataFrame:
 
 def rate_daily_spreads(daily: DataFrame, rows: int = 7) -> DataFrame:
     """Rate each day's spread against the series' median spread."""
-    med = daily.groupBy(*SERIES).agg(F.median("spread").alias("median_spread"))
     d = daily.select(
-        *SERIES, "day", "spread", F.avg("spread").over(_by_day(rows)).alias("rolling_spread")
-    ).join(med, list(SERIES))
+        *SERIES, "day", "spread", F.avg("spread").over(_by_day(rows)).alias("rolling_spread"),
+        F.median("spread").over(Window.partitionBy(*SERIES)).alias("median_spread"),
+    )
     return d.select(
         *SERIES, "day", "spread", "rolling_spread", "median_spread",
         F.when(F.col("spread") > F.col("median_spread") * 1.5, "extreme")

@@ -25,10 +25,8 @@ def rank_scenarios(scenarios: DataFrame) -> DataFrame:
     w = Window.partitionBy(*SERIES).orderBy(F.col("published_at").desc(), F.col("position"))
     ranked = scenarios.withColumn("rank", F.row_number().over(w).cast("int"))
     central = F.lower(F.col("name")).contains("central")
-    pick = ranked.groupBy(*SERIES).agg(
-        F.coalesce(F.min(F.when(central, F.col("rank"))), F.lit(1)).alias("default_rank")
-    )
-    out = ranked.join(pick, list(SERIES))
+    default_rank = F.coalesce(F.min(F.when(central, F.col("rank"))).over(Window.partitionBy(*SERIES)), F.lit(1))
+    out = ranked.withColumn("default_rank", default_rank)
     return out.select(
         *SERIES, "rank", "position", "scenario_id", "name", "published_at",
         (F.col("rank") == F.col("default_rank")).alias("is_default"),
@@ -74,16 +72,15 @@ def curve_horizon_bands(curves: DataFrame, as_of: date) -> DataFrame:
 def curve_first_year_change(curves: DataFrame, as_of: date) -> DataFrame:
     """Price change from the first to the second future year listed, adjacent or not."""
     y = as_of.year
-    w = Window.partitionBy(*SCENARIO).orderBy("year", "position")
-    fut = curves.where(F.col("year") >= y).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 2)
-    first = fut.groupBy(*SCENARIO).agg(
+    future = F.col("year") >= y
+    w = Window.partitionBy(*SCENARIO).orderBy((~future).alias("_past"), "year", "position")
+    ranked = curves.withColumn("_rn", F.when(future, F.row_number().over(w)))
+    out = ranked.groupBy(*SCENARIO).agg(
         F.max(F.when(F.col("_rn") == 1, F.col("year"))).alias("first_year"),
         F.max(F.when(F.col("_rn") == 2, F.col("year"))).alias("second_year"),
         F.max(F.when(F.col("_rn") == 1, F.col("price"))).alias("p1"),
         F.max(F.when(F.col("_rn") == 2, F.col("price"))).alias("p2"),
     )
-    keys = curves.select(*SCENARIO).distinct()
-    out = keys.join(first, SCENARIO, "left")
     return out.select(
         *SCENARIO, F.col("first_year").cast("int"), F.col("second_year").cast("int"),
         (F.col("p2") - F.col("p1")).alias("first_change"),
@@ -133,8 +130,8 @@ def scenario_comparison(ranked: DataFrame, curves: DataFrame, as_of: date, limit
     are taken first; those without an id or curve are then dropped, not refilled.
     """
     y = as_of.year
-    n = ranked.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n"))
-    top = ranked.join(n, list(SERIES)).where((F.col("n") >= 2) & (F.col("rank") <= limit) & F.col("scenario_id").isNotNull())
+    n = F.count(F.lit(1)).over(Window.partitionBy(*SERIES))
+    top = ranked.withColumn("n", n).where((F.col("n") >= 2) & (F.col("rank") <= limit) & F.col("scenario_id").isNotNull())
 
     def at(offset):
         hit = F.col("year") == y + offset
@@ -147,15 +144,14 @@ def scenario_comparison(ranked: DataFrame, curves: DataFrame, as_of: date, limit
 
 def forecast_report(ranked: DataFrame, curves: DataFrame, imb: DataFrame, as_of: date) -> DataFrame:
     """One row per series with a default scenario: its type, bands, first change and YTD actual."""
-    default = ranked.where(F.col("is_default"))
-    n = ranked.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n_scenarios"))
+    counted = ranked.withColumn("n_scenarios", F.count(F.lit(1)).over(Window.partitionBy(*SERIES)))
+    default = counted.where(F.col("is_default"))
     bands = curve_horizon_bands(curves, as_of)
     change = curve_first_year_change(curves, as_of).select(*SCENARIO, "first_change")
     out = (
         default.join(bands, SCENARIO, "left")
         .join(change, SCENARIO, "left")
         .join(year_to_date(imb, as_of), list(SERIES), "left")
-        .join(n, list(SERIES))
     )
     return out.select(
         *SERIES, "scenario_id", "name", "published_at",
