@@ -11,9 +11,9 @@ from powerlens import SERIES
 from powerlens.operators.daily import daily_summary
 from powerlens.operators.prep import distinct_by_day
 from powerlens.plans.defaults import AS_OF, BACKFILL_END, BACKFILL_START, HISTORY_END, HISTORY_START
-from powerlens.session import new_work_path
+from powerlens.session import checkpoint_root, new_work_path
 from powerlens.sinks import csv as csv_sink
-from powerlens.sinks.tables import merge_batch, write_merged
+from powerlens.sinks.tables import merge_batch, overlay_merged, write_merged
 from powerlens.sources import day_ahead_api, reports, tables
 
 DAILY_SUMMARY_SCHEMA = (
@@ -67,13 +67,19 @@ def due_report_flags(landed: DataFrame, kind: str) -> DataFrame:
     return flags.where(F.col("outcome") != "accepted")
 
 
-def _ingest(spark: SparkSession, tables_dir: str, kind: str, rows_fn, output_path: str | None) -> DataFrame:
-    """Write typed rows partitioned by trade_date, the quarantine and the due-report flags."""
+def _ingest(spark: SparkSession, tables_dir: str, kind: str, output_path: str | None) -> DataFrame:
+    """Write typed rows partitioned by trade_date, the quarantine and the due-report flags.
+
+    Documents are parsed once; the parsed copy is checkpointed under the shared
+    checkpoint folder and both the rows and the quarantine are read from it.
+    """
     out = output_path or new_work_path(spark, f"ingest-{kind}")
     files = _files(spark, tables_dir)
     landed = files.where(F.col("kind") == kind)
-    rows_fn(files).write.mode("overwrite").partitionBy("trade_date").parquet(f"{out}/rows")
-    reports.quarantined(files, kind).write.mode("overwrite").parquet(f"{out}/quarantine")
+    checkpoint_root(spark)
+    parsed = reports.parse_chosen(files, kind).checkpoint(eager=True)
+    reports.typed_rows(parsed, kind).write.mode("overwrite").partitionBy("trade_date").parquet(f"{out}/rows")
+    reports.quarantine_of(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
     flags = due_report_flags(landed, kind)
     if flags is not None:
         flags.write.mode("overwrite").parquet(f"{out}/flags")
@@ -82,31 +88,20 @@ def _ingest(spark: SparkSession, tables_dir: str, kind: str, rows_fn, output_pat
 
 def ingest_imbalance_reports(spark, tables_dir, output_path: str | None = None):
     """Typed imbalance rows from landed reports, written by trade_date; malformed documents quarantined."""
-    rows = _ingest(spark, tables_dir, "imbalance", reports.ingest_imbalance_reports, output_path)
+    rows = _ingest(spark, tables_dir, "imbalance", output_path)
     return rows.select(*SERIES, "trade_date", "start_time", "end_time", "price", "niv", "doc_id")
 
 
 def ingest_day_ahead_reports(spark, tables_dir, output_path: str | None = None):
     """Typed day-ahead rows from landed reports (archive copy as fallback), written by trade_date."""
-    rows = _ingest(spark, tables_dir, "day_ahead", reports.ingest_day_ahead_reports, output_path)
+    rows = _ingest(spark, tables_dir, "day_ahead", output_path)
     return rows.select(*SERIES, "trade_date", "start_time", "end_time", "price", "doc_id")
 
 
-def partitioned_copy(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Land a stored table as Parquet partitioned by trade_date in the work folder.
-
-    A production table already has this layout; the copy is made once per run so
-    that range replacement can rewrite single partitions.
-    """
-    path = new_work_path(spark, name)
-    tables.read_table(spark, tables_dir, name).write.partitionBy("trade_date").parquet(path)
-    return path
-
-
 def _merged_table(spark, tables_dir, name, batch, start, end, columns):
-    path = partitioned_copy(spark, tables_dir, name)
-    write_merged(spark, path, batch, start, end)
-    return spark.read.parquet(path).select(*columns)
+    """The stored table after the merge, writing only the trade_date partitions that change."""
+    stored = tables.read_table(spark, tables_dir, name).select(*columns)
+    return overlay_merged(spark, stored, batch, start, end, new_work_path(spark, f"{name}-changed"))
 
 
 def replace_date_range(

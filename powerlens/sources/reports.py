@@ -145,8 +145,28 @@ def coerce_report_types(rows: DataFrame) -> DataFrame:
     )
 
 
-def _typed_rows(chosen: DataFrame, fields) -> DataFrame:
-    parsed = parse_documents(chosen, "Row", fields)
+def parse_chosen(files: DataFrame, kind: str) -> DataFrame:
+    """The chosen accepted document of each ``kind`` report name, parsed once.
+
+    Columns: doc_id, series, name, location, fetched_at, rows (attribute
+    structs) and malformed. Typed rows and the quarantine both derive from it.
+    """
+    fields = IMBALANCE_FIELDS if kind == "imbalance" else DAY_AHEAD_FIELDS
+    chosen = choose_documents(files.where(F.col("kind") == kind))
+    parsed = parse_documents(chosen.select("doc_id", *SERIES, "name", "location", "fetched_at", "body"), "Row", fields)
+    return parsed.drop("body")
+
+
+def typed_rows(parsed: DataFrame, kind: str) -> DataFrame:
+    """Typed rows of parsed documents, in the column order of the loaded table of ``kind``."""
+    fields = IMBALANCE_FIELDS if kind == "imbalance" else DAY_AHEAD_FIELDS
+    t = _flatten(parsed, fields)
+    if kind == "imbalance":
+        return t.select(*SERIES, "trade_date", "start_time", "end_time", "price", "niv", "doc_id")
+    return t.select(*SERIES, "trade_date", "start_time", "end_time", "price", "doc_id")
+
+
+def _flatten(parsed: DataFrame, fields) -> DataFrame:
     rows = parsed.select("doc_id", *SERIES, F.posexplode("rows").alias("i", "r"))
     flat = rows.select("doc_id", *SERIES, (F.col("i") + 1).alias("row_no"), *[F.col(f"r._{f}").alias(f) for f in fields])
     return coerce_report_types(flat)
@@ -154,23 +174,21 @@ def _typed_rows(chosen: DataFrame, fields) -> DataFrame:
 
 def ingest_imbalance_reports(files: DataFrame) -> DataFrame:
     """Typed imbalance rows from the chosen accepted document of each report name."""
-    chosen = choose_documents(files.where(F.col("kind") == "imbalance"))
-    t = _typed_rows(chosen, IMBALANCE_FIELDS)
-    return t.select(*SERIES, "trade_date", "start_time", "end_time", "price", "niv", "doc_id")
+    return typed_rows(parse_chosen(files, "imbalance"), "imbalance")
 
 
 def ingest_day_ahead_reports(files: DataFrame) -> DataFrame:
     """Typed hourly day-ahead rows from the chosen accepted document (archive as fallback)."""
-    chosen = choose_documents(files.where(F.col("kind") == "day_ahead"))
-    t = _typed_rows(chosen, DAY_AHEAD_FIELDS)
-    return t.select(*SERIES, "trade_date", "start_time", "end_time", "price", "doc_id")
+    return typed_rows(parse_chosen(files, "day_ahead"), "day_ahead")
+
+
+def quarantine_of(parsed: DataFrame) -> DataFrame:
+    return parsed.where("malformed").select("doc_id", *SERIES, "name", "location", "fetched_at")
 
 
 def quarantined(files: DataFrame, kind: str) -> DataFrame:
     """Chosen accepted documents of ``kind`` that are not well-formed XML."""
-    chosen = choose_documents(files.where(F.col("kind") == kind))
-    p = parse_documents(chosen, "Row", ("TradeDate",))
-    return p.where("malformed").select("doc_id", *SERIES, "name", "location", "fetched_at")
+    return quarantine_of(parse_chosen(files, kind))
 
 
 def name_stamp_date(name: Column) -> Column:
