@@ -16,13 +16,15 @@ def with_day(df: DataFrame) -> DataFrame:
 
 
 def distinct_by_day(df: DataFrame) -> DataFrame:
-    """Distinct rows, hash-partitioned by series and day.
+    """Distinct rows with their UTC ``day``, ready for per-day windows.
 
-    One shuffle on (market, zone, day) serves the de-duplication and every later
-    per-day window or aggregate, and a day holds a bounded number of intervals,
-    so a series with a third of all rows still spreads over many tasks.
+    The de-duplication combines map-side first, so a group of exact copies, even
+    a third of all rows, shrinks to one row before any shuffle. The later per-day
+    window, aggregate and join then share one (market, zone, day) partitioning,
+    and a day holds a bounded number of intervals, so a series with a third of
+    all rows still spreads over many tasks.
     """
-    return with_day(df).repartition(*SERIES, "day").distinct()
+    return with_day(df).distinct()
 
 
 def priced(df: DataFrame) -> DataFrame:
