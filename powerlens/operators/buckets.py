@@ -208,3 +208,31 @@ def price_overlay(imb: DataFrame, dam: DataFrame, days: int, view: str = "histor
         .unionByName(d.withColumn("kind", F.lit("day_ahead")))
         .select(*SERIES, "kind", "ts", "price")
     )
+
+
+def hourly_cells(imb: DataFrame) -> DataFrame:
+    """Price sums, counts and extremes per series, UTC day and hour: a small, exact summary.
+
+    Daily and hourly price envelopes and heatmap cells can all be rolled up
+    from it, which lets a report read the raw rows once.
+    """
+    return (
+        imb.withColumn("day", F.to_date("start_time")).withColumn("hour", F.hour("start_time"))
+        .groupBy(*SERIES, "day", "hour").agg(
+            F.sum("price").alias("price_sum"), F.count("price").alias("price_n"),
+            F.max("price").alias("high"), F.min("price").alias("low"),
+        )
+    )
+
+
+def envelope_from_cells(cells: DataFrame, days: int) -> DataFrame:
+    """The price envelope (as ``price_envelope``) rolled up from hourly cells."""
+    grain = envelope_grain(days)
+    if grain == "hour":
+        start = F.col("day").cast("timestamp") + F.make_interval(hours=F.col("hour"))
+        agg = cells.select(*SERIES, start.alias("bucket_start"), (F.col("price_sum") / F.col("price_n")).alias("mean_price"), "high", "low")
+    else:
+        agg = cells.groupBy(*SERIES, F.col("day").cast("timestamp").alias("bucket_start")).agg(
+            (F.sum("price_sum") / F.sum("price_n")).alias("mean_price"), F.max("high").alias("high"), F.min("low").alias("low"),
+        )
+    return with_spine(agg, grain, {}).select(*SERIES, "bucket_start", "mean_price", "high", "low")

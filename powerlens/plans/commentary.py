@@ -17,6 +17,7 @@ from powerlens.operators import buckets, distributions, flips
 from powerlens.operators.imbalance import cv_of
 from powerlens.operators.prep import distinct_by_day
 from powerlens.plans.views import feeds_side_by_side
+from powerlens.session import checkpoint_root
 from powerlens.plans.defaults import HISTORY_END, HISTORY_START
 from powerlens.sources import tables
 
@@ -58,15 +59,25 @@ def market_commentary(imb_by_day: DataFrame, dam: DataFrame) -> DataFrame:
 
 
 def period_chart_notes(imb: DataFrame, dam: DataFrame, days: int) -> DataFrame:
-    """Trend, volatility shift, dearest and cheapest hour and day, and basis notes."""
+    """Trend, volatility shift, dearest and cheapest hour and day, and basis notes.
+
+    The bucketed views (envelope, trend, volatility, heatmap extremes) roll up
+    from one checkpointed table of hourly cells, so the raw rows are read for
+    the profile and the cells only.
+    """
     mean = F.col("mean_price")
-    imb_cols = {"cv_pct": cv_of(F.col("sd_price"), mean) * 100.0, "imb_mean": mean}
-    j = feeds_side_by_side(imb, dam, imb_cols, {"dam_mean": F.col("mean")}).where(F.col("cv_pct").isNotNull())
-    trend = buckets.imbalance_trend(imb, days).select(*SERIES, "trend_pct", "direction")
-    env = buckets.price_envelope(imb, days)
+    imb_cols = {"n_all": F.col("n_all"), "cv_pct": cv_of(F.col("sd_price"), mean) * 100.0, "imb_mean": mean}
+    j = feeds_side_by_side(imb, dam, imb_cols, {"dam_mean": F.col("mean")}).where(F.col("n_all").isNotNull())
+    spark = imb.sparkSession
+    checkpoint_root(spark)
+    cells = buckets.hourly_cells(imb).checkpoint(eager=True)
+    env = buckets.envelope_from_cells(cells, days)
+    trend = buckets.half_period_trend(env, "mean_price", 5.0, "bucket_start").select(*SERIES, "trend_pct", "direction")
     vol = buckets.volatility_shift(buckets.rolling_volatility(env, days))
-    cells = distributions.heatmap_cells(imb.withColumn("feed", F.lit("imbalance")))
-    ext = distributions.heatmap_extremes(cells).drop("feed")
+    heat = cells.where(F.col("price_n") > 0).select(
+        *SERIES, F.lit("imbalance").alias("feed"), "day", "hour", (F.col("price_sum") / F.col("price_n")).alias("cell")
+    )
+    ext = distributions.heatmap_extremes(heat).drop("feed")
     for part in (trend, vol, ext):
         j = j.join(part, list(SERIES), "left")
     latest, mean_sd = F.col("latest_sd"), F.col("mean_sd")
