@@ -17,6 +17,7 @@ from powerlens.operators.daily import daily_summary
 from powerlens.operators.prep import distinct_by_day
 from powerlens.session import new_work_path, prepare
 from powerlens.sources import tables
+from powerlens.sources.schemas import IMBALANCE_PRICES
 
 KEY = [*SERIES, "day"]
 
@@ -61,7 +62,7 @@ def stream_daily_summary_job(spark: SparkSession, tables_dir: str, output_path:
     """Run the summary stream over the stored imbalance rows until caught up; return the summary."""
     out = output_path or new_work_path(spark, "stream-daily-summary")
     dam = tables.day_ahead(spark, tables_dir)
-    schema = tables.read_table(spark, tables_dir, "imbalance_prices").schema
+    schema = IMBALANCE_PRICES
     q = start(spark, tables_dir, dam, f"{out}/table", f"{out}/checkpoint", schema, glob="imbalance_prices.parquet")
     q.awaitTermination()
     return current_summary(spark, f"{out}/table")

@@ -142,3 +142,13 @@ def test_csv_round_trip_keeps_awkward_names(spark):
     csv_sink.export_csv(df, out)
     back = csv_sink.read_csv(spark, out, "id int, name string, v double")
     assert rows_of(back) == rows_of(df)
+
+
+def test_clear_missing_empties_range_days_without_batch_rows(spark):
+    day1, day2 = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+    stored = imbalance_df(spark, imbalance_rows(day=day1) + imbalance_rows(day=day2))
+    batch = imbalance_df(spark, imbalance_rows(day=day1, prices=[1.0], nivs=[1.0]))
+    kept = merge_batch(stored, batch, day1, day2).where(F.col("trade_date") == day2).count()
+    cleared = merge_batch(stored, batch, day1, day2, clear_missing=True).collect()
+    assert kept == 7
+    assert [r.trade_date for r in cleared] == [day1]
