@@ -112,3 +112,41 @@ def test_day_ahead_documents_match_plain_parser(spark, data_root, folder):
                     expected.append((d.doc_id, d.market, d.zone, t0 + dt.timedelta(minutes=(position - 1) * step), price))
     got = sorted(tuple(r) for r in parse_day_ahead_documents(df).collect())
     assert got == sorted(expected)
+
+
+def plain_merge(stored, batch, start, end, key_len):
+    """Merge by the stated rule: covered in-range (series, trade_date) and outside-range (series, start_time) are replaced."""
+    covered = {(r[0], r[1], r[2]) for r in batch if start <= r[2] <= end}
+    outside = {(r[0], r[1], r[3]) for r in batch if not start <= r[2] <= end}
+    kept = [r for r in stored if (r[0], r[1], r[2]) not in covered and (r[0], r[1], r[3]) not in outside]
+    return sorted(kept + [r[:key_len] for r in batch], key=repr)
+
+
+@pytest.mark.parametrize("kind", ["replace", "refresh_imbalance", "refresh_day_ahead"])
+def test_merges_match_plain_rule(spark, data_root, kind):
+    from powerlens.plans import reports as jobs
+
+    d = f"{data_root}/sf0.01"
+    files = tables.read_table(spark, d, "report_files").collect()
+    if kind == "replace":
+        start, end = dt.date(2025, 12, 18), dt.date(2025, 12, 31)
+        batch = expected_rows(files, "imbalance", "ImbalancePrice")
+        stored = [tuple(r) for r in tables.read_table(spark, d, "imbalance_prices").select(*tables.IMBALANCE_COLUMNS).collect()]
+        got = jobs.replace_date_range(spark, d)
+        width = 7
+    elif kind == "refresh_imbalance":
+        start, end = dt.date(2025, 12, 29), dt.date(2025, 12, 30)
+        stamped = [f for f in files if f.name[-16:-8] in ("20251229", "20251230")]
+        batch = expected_rows(stamped, "imbalance", "ImbalancePrice")
+        stored = [tuple(r) for r in tables.read_table(spark, d, "imbalance_prices").select(*tables.IMBALANCE_COLUMNS).collect()]
+        got = jobs.daily_refresh_imbalance(spark, d)
+        width = 7
+    else:
+        start, end = dt.date(2025, 12, 29), dt.date(2025, 12, 30)
+        stamped = [f for f in files if f.name[-12:-4] in ("20251230", "20251231")]
+        batch = expected_rows(stamped, "day_ahead", "Price")
+        stored = [tuple(r) for r in tables.read_table(spark, d, "dam_prices").select(*tables.DAY_AHEAD_COLUMNS).collect()]
+        got = jobs.daily_refresh_day_ahead(spark, d)
+        width = 6
+    want = plain_merge(stored, batch, start, end, width)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == want
