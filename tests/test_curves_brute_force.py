@@ -124,3 +124,80 @@ def test_payload_choice_matches_plain_rules(spark, data_root, folder):
                 break
     got = {tuple(r) for r in jobs.select_curve_payloads(spark, d).collect()}
     assert got == expected
+
+
+def round_half_even(x):
+    """Half-to-even rounding of the decimal value as printed, to one decimal."""
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    return None if x is None else float(Decimal(repr(x)).quantize(Decimal("0.1"), rounding=ROUND_HALF_EVEN))
+
+
+def test_forecast_family_matches_plain_computation(spark, data_root):
+    import datetime as dt
+
+    d = f"{data_root}/sf0.01"
+    as_of = dt.date(2025, 12, 31)
+    y = as_of.year
+    winners = jobs.select_curve_payloads(spark, d).collect()
+    bodies = {r.doc_id: r.body for r in tables.read_table(spark, d, "curve_files").select("doc_id", "body").collect()}
+    curves = {}
+    for w in winners:
+        pts = read_curve(bodies[w.doc_id])
+        if pts:
+            curves[(w.market, w.zone, w.scenario_id)] = pts
+
+    def mean(xs):
+        return sum(xs) / len(xs) if xs else None
+
+    bands = {k: tuple(mean([p for yr, p, _ in pts if y + a <= yr <= y + b]) for a, b in ((0, 2), (3, 6), (7, 15))) for k, pts in curves.items()}
+    got = {(r.market, r.zone, r.scenario_id): (r.near_mean, r.medium_mean, r.long_mean) for r in jobs.curve_horizon_bands(spark, d).collect()}
+    assert got.keys() == bands.keys()
+    for k, v in bands.items():
+        assert [a is None for a in got[k]] == [b is None for b in v]
+        assert [a for a in got[k] if a is not None] == pytest.approx([b for b in v if b is not None])
+
+    change = {}
+    for k, pts in curves.items():
+        fut = sorted(((yr, pos, p) for yr, p, pos in pts if yr >= y))
+        change[k] = (fut[0][0] if fut else None, fut[1][0] if len(fut) > 1 else None, fut[1][2] - fut[0][2] if len(fut) > 1 else None)
+    got = {(r.market, r.zone, r.scenario_id): (r.first_year, r.second_year, r.first_change) for r in jobs.curve_first_year_change(spark, d).collect()}
+    assert got.keys() == change.keys()
+    for k, v in change.items():
+        assert got[k][:2] == v[:2] and (got[k][2] is None) == (v[2] is None)
+        if v[2] is not None:
+            assert got[k][2] == pytest.approx(v[2])
+
+    ranked = jobs.rank_scenarios(spark, d).collect()
+    by_series = {}
+    for r in ranked:
+        by_series.setdefault((r.market, r.zone), []).append(r)
+    expected = set()
+    for key, rows in by_series.items():
+        if len(rows) < 2:
+            continue
+        for r in sorted(rows, key=lambda r: r.rank)[:6]:
+            pts = curves.get((r.market, r.zone, r.scenario_id)) if r.scenario_id is not None else None
+            if not pts:
+                continue
+
+            def at(year):
+                hits = sorted((pos, p) for yr, p, pos in pts if yr == year)
+                return round_half_even(hits[0][1]) if hits else None
+
+            expected.add((r.market, r.zone, r.rank, r.scenario_id, r.name, r.published_at, at(y), at(y + 2), at(y + 5)))
+    got = {tuple(r) for r in jobs.scenario_comparison(spark, d).collect()}
+    assert got == expected
+
+    report = {(r.market, r.zone): r for r in jobs.forecast_report(spark, d).collect()}
+    defaults = {k: next(r for r in rows if r.is_default) for k, rows in by_series.items()}
+    assert report.keys() == defaults.keys()
+    for k, dflt in defaults.items():
+        r = report[k]
+        ck = (k[0], k[1], dflt.scenario_id)
+        assert (r.scenario_id, r.name, r.n_scenarios) == (dflt.scenario_id, dflt.name, len(by_series[k]))
+        if ck in bands:
+            assert (r.near_mean is None) == (bands[ck][0] is None)
+            assert (r.first_change is None) == (change[ck][2] is None)
+        else:
+            assert (r.near_mean, r.medium_mean, r.long_mean, r.first_change) == (None, None, None, None)
