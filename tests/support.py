@@ -29,7 +29,7 @@ def job(name: str):
     raise KeyError(name)
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(SQL_ROOT.rglob("*.sql"))}
 
 

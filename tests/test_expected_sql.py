@@ -1,17 +1,17 @@
-"""Each query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Each query with a SQL statement of its expected rows returns the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_same_rows, job, reference_sql, run_duckdb
+from tests.support import assert_same_rows, job, expected_sql, run_duckdb
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_expected_sql(spark, data_root, folder, name):
     tables_dir = f"{data_root}/{folder}"
     df = job(name)(spark, tables_dir)
     cols, expected = run_duckdb(SQL[name], tables_dir)
