@@ -150,3 +150,35 @@ def test_merges_match_plain_rule(spark, data_root, kind):
         width = 6
     want = plain_merge(stored, batch, start, end, width)
     assert sorted((tuple(r) for r in got.collect()), key=repr) == want
+
+
+FIELDS = ("TradeDate", "StartTime", "EndTime", "ImbalancePrice", "NetImbalanceVolume", "Price")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_attribute_rows_and_types_match_plain_parser(spark, data_root, folder):
+    files_df = tables.read_table(spark, f"{data_root}/{folder}", "report_files")
+    raw, typed = [], []
+    for f in files_df.collect():
+        if f.body is None:
+            continue
+        try:
+            root = ET.fromstring(f.body.encode("utf-8"))
+        except ET.ParseError:
+            continue
+        rows = [c for c in root if c.tag == "Row"]
+        for i, row in enumerate(rows, start=1):
+            a = row.attrib
+            raw.append((f.doc_id, i, *[a.get(k) for k in FIELDS]))
+            price = number(a["ImbalancePrice"]) if "ImbalancePrice" in a else number(a.get("Price"))
+            typed.append((
+                f.doc_id, i,
+                dt.date.fromisoformat(a["TradeDate"].strip()[:10]) if (a.get("TradeDate") or "").strip() else None,
+                dt.datetime.fromisoformat(a["StartTime"].strip()) if (a.get("StartTime") or "").strip() else None,
+                dt.datetime.fromisoformat(a["EndTime"].strip()) if (a.get("EndTime") or "").strip() else None,
+                price, number(a.get("NetImbalanceVolume")),
+            ))
+    got_raw = reports.parse_attribute_reports(files_df)
+    assert sorted(tuple(r) for r in got_raw.collect()) == sorted(raw)
+    got_typed = reports.coerce_report_types(got_raw)
+    assert sorted((tuple(r) for r in got_typed.collect()), key=repr) == sorted(typed, key=repr)
