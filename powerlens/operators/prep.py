@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from powerlens import SERIES
 
 
 def with_day(df: DataFrame) -> DataFrame:

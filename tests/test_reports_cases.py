@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from powerlens.sinks import csv as csv_sink
 from powerlens.sinks.tables import merge_batch, write_merged
 from powerlens.sources import day_ahead_api, reports
-from tests.cases import IMB_SCHEMA, imbalance_df, imbalance_rows
+from tests.cases import imbalance_df, imbalance_rows
 
 FILES_SCHEMA = (
     "doc_id bigint, market string, zone string, kind string, name string, location string, "
