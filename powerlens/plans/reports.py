@@ -55,14 +55,16 @@ def parse_day_ahead_documents(spark, tables_dir):
 
 
 def due_report_flags(landed: DataFrame, kind: str) -> DataFrame:
-    """Due reports of ``kind`` over the days the landed names cover that failed or are missing."""
+    """Due reports of ``kind`` that failed or are missing, over each series' landed days.
+
+    A series' days run from the first to the last day stamped in its landed names.
+    """
     stamp = reports.name_stamp_date(F.col("name"))
     if kind == "day_ahead":
         stamp = F.date_sub(stamp, 1)
-    span = landed.agg(F.min(stamp).alias("d0"), F.max(stamp).alias("d1")).first()
-    if span is None or span["d0"] is None:
-        return None
-    manifest = reports.report_manifest(landed, span["d0"], span["d1"]).where(F.col("kind") == kind)
+    span = landed.groupBy(*SERIES).agg(F.min(stamp).alias("d0"), F.max(stamp).alias("d1")).where(F.col("d0").isNotNull())
+    series_days = span.select(*SERIES, F.explode(F.sequence("d0", "d1")).alias("day"))
+    manifest = reports.due_reports(series_days).where(F.col("kind") == kind)
     flags = reports.resolve_reports(manifest, landed)
     return flags.where(F.col("outcome") != "accepted")
 
@@ -80,9 +82,7 @@ def _ingest(spark: SparkSession, tables_dir: str, kind: str, output_path: str |
     parsed = reports.parse_chosen(files, kind).checkpoint(eager=True)
     reports.typed_rows(parsed, kind).write.mode("overwrite").partitionBy("trade_date").parquet(f"{out}/rows")
     reports.quarantine_of(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    flags = due_report_flags(landed, kind)
-    if flags is not None:
-        flags.write.mode("overwrite").parquet(f"{out}/flags")
+    due_report_flags(landed, kind).write.mode("overwrite").parquet(f"{out}/flags")
     return spark.read.parquet(f"{out}/rows")
 
 
@@ -199,11 +199,5 @@ def report_quarantine(spark, tables_dir):
 def missing_reports(spark, tables_dir):
     """Due reports over the days the landed names cover that failed or were never fetched."""
     files = _files(spark, tables_dir)
-    parts = [due_report_flags(files.where(F.col("kind") == k), k) for k in ("imbalance", "day_ahead")]
-    parts = [p for p in parts if p is not None]
-    if not parts:
-        return reports.resolve_reports(reports.report_manifest(files, AS_OF, AS_OF), files).limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    imb = due_report_flags(files.where(F.col("kind") == "imbalance"), "imbalance")
+    return imb.unionByName(due_report_flags(files.where(F.col("kind") == "day_ahead"), "day_ahead"))

@@ -36,6 +36,11 @@ def report_manifest(series: DataFrame, start: date, end: date) -> DataFrame:
     days = series.select(*SERIES).distinct().select(
         *SERIES, F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day")
     )
+    return due_reports(days)
+
+
+def due_reports(days: DataFrame) -> DataFrame:
+    """The reports due for each (market, zone, day) row of ``days``."""
     slots = days.select(
         *SERIES, "day", F.explode(F.sequence(F.lit(0), F.lit(INTERVALS_PER_DAY - 1))).alias("i")
     )

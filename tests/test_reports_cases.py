@@ -126,10 +126,10 @@ def test_write_merged_rewrites_only_changed_partitions(spark):
     untouched = f"{table}/trade_date={day2}"
     before = sorted(os.listdir(untouched))
     batch = imbalance_df(spark, imbalance_rows(day=day1, prices=[1.0], nivs=[1.0]))
-    assert write_merged(spark, table, batch, day1, day1) == [day1]
+    assert [r.trade_date for r in write_merged(spark, table, batch, day1, day1).collect()] == [day1]
     assert sorted(os.listdir(untouched)) == before
     again = write_merged(spark, table, batch, day1, day1)
-    assert again == [day1]
+    assert [r.trade_date for r in again.collect()] == [day1]
     after = spark.read.parquet(table)
     assert after.where(F.col("trade_date") == day1).count() == 1 and after.count() == 8
 
