@@ -152,3 +152,17 @@ def test_clear_missing_empties_range_days_without_batch_rows(spark):
     cleared = merge_batch(stored, batch, day1, day2, clear_missing=True).collect()
     assert kept == 7
     assert [r.trade_date for r in cleared] == [day1]
+
+
+def test_exact_resolution_reads_quarter_hours(spark):
+    doc = (
+        '<Document xmlns="urn:example:prices"><TimeSeries><Period>'
+        '<timeInterval><start>2025-03-01T23:00Z</start></timeInterval><resolution>PT15M</resolution>'
+        '<Point><position>3</position><price.amount>7</price.amount></Point>'
+        '</Period></TimeSeries></Document>'
+    )
+    df = spark.createDataFrame([(1, "M", "Z", 200, doc)], "doc_id bigint, market string, zone string, status int, body string")
+    default = day_ahead_api.parse_day_ahead_documents(df).first()
+    exact = day_ahead_api.parse_day_ahead_documents(df, exact_resolution=True).first()
+    assert default.start_time == dt.datetime(2025, 3, 2, 0, 0)
+    assert exact.start_time == dt.datetime(2025, 3, 1, 23, 30)
