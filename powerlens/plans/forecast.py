@@ -69,8 +69,8 @@ def ingest_forecast_curves(spark: SparkSession, tables_dir: str, output_path: st
     """
     out = output_path or new_work_path(spark, "curves")
     defs, files = _defs_files(spark, tables_dir)
-    curve_src.ingest_forecast_curves(defs, files).write.mode("overwrite").parquet(f"{out}/curves")
-    curve_src.curve_issues(defs, files).write.mode("overwrite").parquet(f"{out}/issues")
+    curve_src.ingest_forecast_curves(defs, files).write.parquet(f"{out}/curves")
+    curve_src.curve_issues(defs, files).write.parquet(f"{out}/issues")
     return spark.read.parquet(f"{out}/curves").select("market", "zone", "scenario_id", "year", "price", "position")
 
 

@@ -13,7 +13,7 @@ from powerlens.operators.prep import distinct_by_day
 from powerlens.plans.defaults import AS_OF, BACKFILL_END, BACKFILL_START, HISTORY_END, HISTORY_START
 from powerlens.session import checkpoint_root, new_work_path
 from powerlens.sinks import csv as csv_sink
-from powerlens.sinks.tables import merge_batch, overlay_merged, write_merged
+from powerlens.sinks.tables import merge_batch, overlay_merged
 from powerlens.sources import day_ahead_api, reports, tables
 
 DAILY_SUMMARY_SCHEMA = (
@@ -80,9 +80,9 @@ def _ingest(spark: SparkSession, tables_dir: str, kind: str, output_path: str |
     landed = files.where(F.col("kind") == kind)
     checkpoint_root(spark)
     parsed = reports.parse_chosen(files, kind).checkpoint(eager=True)
-    reports.typed_rows(parsed, kind).write.mode("overwrite").partitionBy("trade_date").parquet(f"{out}/rows")
-    reports.quarantine_of(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    due_report_flags(landed, kind).write.mode("overwrite").parquet(f"{out}/flags")
+    reports.typed_rows(parsed, kind).write.partitionBy("trade_date").parquet(f"{out}/rows")
+    reports.quarantine_of(parsed).write.parquet(f"{out}/quarantine")
+    due_report_flags(landed, kind).write.parquet(f"{out}/flags")
     return spark.read.parquet(f"{out}/rows")
 
 
@@ -104,18 +104,9 @@ def _merged_table(spark, tables_dir, name, batch, start, end, columns):
     return overlay_merged(spark, stored, batch, start, end, new_work_path(spark, f"{name}-changed"))
 
 
-def replace_date_range(
-    spark: SparkSession, tables_dir: str, start: date = BACKFILL_START, end: date = BACKFILL_END,
-    table_path: str | None = None,
-) -> DataFrame:
-    """Backfill: replace [start, end] of the imbalance table with every landed report's rows.
-
-    With ``table_path`` the partitioned table there is updated in place.
-    """
+def replace_date_range(spark: SparkSession, tables_dir: str, start: date = BACKFILL_START, end: date = BACKFILL_END) -> DataFrame:
+    """Backfill: replace [start, end] of the imbalance table with every landed report's rows."""
     batch = reports.ingest_imbalance_reports(_files(spark, tables_dir)).drop("doc_id")
-    if table_path:
-        write_merged(spark, table_path, batch, start, end)
-        return spark.read.parquet(table_path)
     return _merged_table(spark, tables_dir, "imbalance_prices", batch, start, end, tables.IMBALANCE_COLUMNS)
 
 
@@ -124,7 +115,7 @@ def refresh_window(as_of: date) -> tuple[date, date]:
     return as_of - timedelta(days=2), as_of - timedelta(days=1)
 
 
-def daily_refresh_imbalance(spark, tables_dir, as_of: date = AS_OF, table_path: str | None = None):
+def daily_refresh_imbalance(spark, tables_dir, as_of: date = AS_OF):
     """Daily load of the imbalance table for the two trade dates before ``as_of``.
 
     Only reports stamped with a window day are parsed.
@@ -133,13 +124,10 @@ def daily_refresh_imbalance(spark, tables_dir, as_of: date = AS_OF, table_path:
     files = _files(spark, tables_dir)
     stamped = files.where(reports.name_stamp_date(F.col("name")).between(F.lit(start), F.lit(end)))
     batch = reports.ingest_imbalance_reports(stamped).drop("doc_id")
-    if table_path:
-        write_merged(spark, table_path, batch, start, end)
-        return spark.read.parquet(table_path)
     return _merged_table(spark, tables_dir, "imbalance_prices", batch, start, end, tables.IMBALANCE_COLUMNS)
 
 
-def daily_refresh_day_ahead(spark, tables_dir, as_of: date = AS_OF, table_path: str | None = None):
+def daily_refresh_day_ahead(spark, tables_dir, as_of: date = AS_OF):
     """Daily load of the day-ahead table for the two auction days before ``as_of``.
 
     Day-ahead files are stamped with the delivery day, the day after the auction.
@@ -149,9 +137,6 @@ def daily_refresh_day_ahead(spark, tables_dir, as_of: date = AS_OF, table_path:
     stamp = reports.name_stamp_date(F.col("name"))
     stamped = files.where(stamp.between(F.lit(start + timedelta(days=1)), F.lit(end + timedelta(days=1))))
     batch = reports.ingest_day_ahead_reports(stamped).drop("doc_id")
-    if table_path:
-        write_merged(spark, table_path, batch, start, end)
-        return spark.read.parquet(table_path)
     return _merged_table(spark, tables_dir, "dam_prices", batch, start, end, tables.DAY_AHEAD_COLUMNS)
 
 

@@ -22,8 +22,8 @@ CSV_OPTIONS = {
 
 
 def export_csv(df: DataFrame, path: str, drop: tuple[str, ...] = ()) -> None:
-    """Write ``df`` (minus ``drop`` columns, such as arrays) as CSV with a header."""
-    df.drop(*drop).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` (minus ``drop`` columns, such as arrays) as CSV with a header to a new folder."""
+    df.drop(*drop).write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -1,6 +1,6 @@
 """Restartable streams over landed reports and loaded price rows.
 
-Both streams use ``foreachBatch`` with an append-only log keyed by batch id:
-each micro-batch overwrites only its own batch folder, so a batch replayed after
-a failure rewrites the same files, and the current view is resolved when read.
+Both streams use ``foreachBatch`` with append-only logs keyed by batch id. A
+batch replayed after a failure appends identical rows again, the read removes
+such copies, and the current view is resolved when read.
 """

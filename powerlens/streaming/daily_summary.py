@@ -3,8 +3,9 @@
 Each micro-batch appends its rows to a log partitioned by day and batch, then
 recomputes the summary of only the (series, day) keys it touched from all of
 their logged rows, so late rows revise old days. Exact repeated rows count
-once in the summary, so a replayed batch cannot double count. The current
-summary is the latest version of each key.
+once in the summary, so a replayed batch, which appends its rows again, cannot
+double count. The logs are only ever appended. The current summary is the
+latest version of each key, with replayed copies of a version removed on read.
 """
 
 from __future__ import annotations
@@ -25,20 +26,15 @@ KEY = [*SERIES, "day"]
 def process_batch(batch: DataFrame, batch_id: int, dam: DataFrame, out: str) -> None:
     spark = batch.sparkSession
     rows = batch.select(*tables.IMBALANCE_COLUMNS).withColumn("day", F.to_date("start_time")).withColumn("batch_id", F.lit(batch_id))
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy("day", "batch_id").parquet(f"{out}/rows")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    rows.write.mode("append").partitionBy("day", "batch_id").parquet(f"{out}/rows")
     touched = rows.select(*KEY).distinct()
     logged = spark.read.parquet(f"{out}/rows").join(touched, KEY, "left_semi").select(*tables.IMBALANCE_COLUMNS)
     summary = daily_summary(distinct_by_day(logged), dam).withColumn("version", F.lit(batch_id))
-    summary.write.mode("overwrite").parquet(f"{out}/summary/batch_id={batch_id}")
+    summary.write.mode("append").parquet(f"{out}/summary/batch_id={batch_id}")
 
 
 def current_summary(spark: SparkSession, out: str) -> DataFrame:
-    s = spark.read.parquet(f"{out}/summary")
+    s = spark.read.parquet(f"{out}/summary").distinct()
     latest = s.groupBy(*KEY).agg(F.max("version").alias("version"))
     return s.join(latest, [*KEY, "version"]).select(
         *KEY, "mean_price", "peak_price", "low_price", "mean_niv", "flips", "pct_short", "dam_mean", "basis"
