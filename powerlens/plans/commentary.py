@@ -44,7 +44,7 @@ def market_commentary(imb_by_day: DataFrame, dam: DataFrame) -> DataFrame:
         "imb_mean": mean,
     }
     j = feeds_side_by_side(imb_by_day, dam, imb_cols, {"dam_mean": F.col("mean")})
-    j = j.join(flips.flip_rate(imb_by_day).select(*SERIES, "flips_per_day"), list(SERIES), "left")
+    j = j.join(flips.flip_rate(imb_by_day).select(*SERIES, "flips_per_day"), list(SERIES), "full")
     has_prices = F.coalesce(F.col("n_prices"), F.lit(0)) > 0
     pct_short, cv, ratio, fpd = F.col("pct_short"), F.col("cv"), F.col("ratio"), F.col("flips_per_day")
     b = F.col("imb_mean") - F.col("dam_mean")

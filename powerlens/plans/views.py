@@ -51,7 +51,10 @@ def monitor_report(imb_by_day: DataFrame, dam: DataFrame) -> DataFrame:
     dam_cols = {"dam_price": F.col("latest.price"), "dam_mean": F.col("mean"), "dam_rows": F.col("n_rows")}
     j = feeds_side_by_side(imb_by_day, dam, imb_cols, dam_cols)
     rate = flips.flip_rate(imb_by_day).select(*SERIES, "flips_per_day")
-    out = j.join(rate, list(SERIES), "left")
+    # The flip rate covers only imbalance series, which are all in j, so a full join adds no rows.
+    # Unlike a left join it infers no extra null filter on this branch's scan, so the de-duplication
+    # exchange of both imbalance branches stays identical and Spark reuses it.
+    out = j.join(rate, list(SERIES), "full")
     has_imb = F.col("n_rows").isNotNull()
     return out.select(
         *SERIES, "imb_time", "imb_price", "imb_niv",
