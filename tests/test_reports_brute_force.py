@@ -182,3 +182,26 @@ def test_attribute_rows_and_types_match_plain_parser(spark, data_root, folder):
     assert sorted(tuple(r) for r in got_raw.collect()) == sorted(raw)
     got_typed = reports.coerce_report_types(got_raw)
     assert sorted((tuple(r) for r in got_typed.collect()), key=repr) == sorted(typed, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_lists_chosen_documents_that_do_not_parse(spark, data_root, folder):
+    from powerlens.plans.reports import report_quarantine
+
+    d = f"{data_root}/{folder}"
+    best = {}
+    for f in tables.read_table(spark, d, "report_files").collect():
+        if f.status != 200 or f.body is None or len(f.body) <= 500:
+            continue
+        key = (f.market, f.zone, f.name)
+        rank = (PRIORITY.get(f.location, 3), -f.fetched_at.timestamp(), f.doc_id)
+        if key not in best or rank < best[key][0]:
+            best[key] = (rank, f)
+    expected = set()
+    for _, f in best.values():
+        try:
+            ET.fromstring(f.body.encode("utf-8"))
+        except ET.ParseError:
+            expected.add((f.doc_id, f.kind))
+    got = {(r.doc_id, r.kind) for r in report_quarantine(spark, d).collect()}
+    assert got == expected
