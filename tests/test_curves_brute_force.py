@@ -201,3 +201,19 @@ def test_forecast_family_matches_plain_computation(spark, data_root):
             assert (r.first_change is None) == (change[ck][2] is None)
         else:
             assert (r.near_mean, r.medium_mean, r.long_mean, r.first_change) == (None, None, None, None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_curve_issues_match_plain_reading(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    files = tables.read_table(spark, d, "curve_files").collect()
+    bodies = {f.doc_id: f.body for f in files}
+    winners = {(w.market, w.zone, w.scenario_id): w.doc_id for w in jobs.select_curve_payloads(spark, d).collect()}
+    expected = set()
+    for key in {(f.market, f.zone, f.scenario_id) for f in files}:
+        if key not in winners:
+            expected.add((*key, "no_file"))
+        elif not read_curve(bodies[winners[key]]):
+            expected.add((*key, "empty_curve"))
+    got = {tuple(r) for r in jobs.curve_issues(spark, d).collect()}
+    assert got == expected
