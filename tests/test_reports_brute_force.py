@@ -205,3 +205,37 @@ def test_quarantine_lists_chosen_documents_that_do_not_parse(spark, data_root, f
             expected.add((f.doc_id, f.kind))
     got = {(r.doc_id, r.kind) for r in report_quarantine(spark, d).collect()}
     assert got == expected
+
+
+def test_missing_reports_match_plain_manifest(spark, data_root):
+    import re
+
+    from powerlens.plans.reports import missing_reports
+
+    d = f"{data_root}/sf0.01"
+    files = tables.read_table(spark, d, "report_files").collect()
+    expected = set()
+    for kind in ("imbalance", "day_ahead"):
+        landed = [f for f in files if f.kind == kind]
+        by_series = {}
+        for f in landed:
+            m = re.search(r"_(\d{8})(\d{4})?\.xml$", f.name)
+            if not m:
+                continue
+            day = dt.datetime.strptime(m.group(1), "%Y%m%d").date() - dt.timedelta(days=1 if kind == "day_ahead" else 0)
+            by_series.setdefault((f.market, f.zone), []).append(day)
+        for (market, zone), days in by_series.items():
+            day = min(days)
+            while day <= max(days):
+                if kind == "imbalance":
+                    names = [f"IMB5_{zone}_{(dt.datetime.combine(day, dt.time()) + dt.timedelta(minutes=5 * i)):%Y%m%d%H%M}.xml" for i in range(288)]
+                else:
+                    names = [f"DA60_{zone}_{day + dt.timedelta(days=1):%Y%m%d}.xml"]
+                for name in names:
+                    docs = [f for f in files if (f.market, f.zone, f.name) == (market, zone, name)]
+                    ok = [f for f in docs if f.status == 200 and f.body is not None and len(f.body) > 500]
+                    if not ok:
+                        expected.add((market, zone, day, kind, name, "failed" if docs else "missing"))
+                day += dt.timedelta(days=1)
+    got = {(r.market, r.zone, r.day, r.kind, r.name, r.outcome) for r in missing_reports(spark, d).collect()}
+    assert got == expected
