@@ -217,3 +217,35 @@ def test_curve_issues_match_plain_reading(spark, data_root, folder):
             expected.add((*key, "empty_curve"))
     got = {tuple(r) for r in jobs.curve_issues(spark, d).collect()}
     assert got == expected
+
+
+def test_horizon_ytd_and_actuals_match_plain_computation(spark, data_root):
+    import datetime as dt
+
+    import duckdb
+
+    d = f"{data_root}/sf0.01"
+    y = 2025
+    winners = jobs.select_curve_payloads(spark, d).collect()
+    bodies = {r.doc_id: r.body for r in tables.read_table(spark, d, "curve_files").select("doc_id", "body").collect()}
+    rows = [(w.market, w.zone, w.scenario_id, pos, yr, p) for w in winners for (yr, p, pos) in read_curve(bodies[w.doc_id])]
+
+    horizon = {tuple(r) for r in jobs.split_curve_horizon(spark, d).collect()}
+    assert horizon == {(*r, "past" if r[4] < y else "future", r[4] == y, y <= r[4] <= y + 10) for r in rows}
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    ytd = dict(((m, z), v) for m, z, v in con.execute(
+        f"SELECT market, zone, avg(price) FROM (SELECT DISTINCT * FROM read_parquet('{d}/imbalance_prices.parquet')) "
+        "WHERE trade_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' GROUP BY ALL").fetchall())
+    got = {tuple(r[:6]): r[6] for r in jobs.curve_vs_year_to_date(spark, d).collect()}
+    assert set(got) == set(rows)
+    for r in rows:
+        want = ytd.get((r[0], r[1]))
+        assert (got[r] is None) == (want is None) and (want is None or got[r] == pytest.approx(want))
+
+    ranked = [r for r in jobs.rank_scenarios(spark, d).collect() if r.is_default and r.scenario_id is not None]
+    defaults = {(r.market, r.zone, r.scenario_id) for r in ranked}
+    forecast_rows = sorted((m, z, "forecast", s, pos, yr, p) for m, z, s, pos, yr, p in rows if (m, z, s) in defaults and yr >= y)
+    got = sorted(tuple(r) for r in jobs.forecast_vs_actuals(spark, d).collect() if r.kind == "forecast")
+    assert got == forecast_rows
