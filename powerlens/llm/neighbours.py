@@ -120,7 +120,7 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, tables: int, probes:
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 8, probes: int = 9) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 10, probes: int = 9) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row of ``queries`` its ``k`` nearest rows of ``vectors``.
 
     Both have (vec_id, embedding). Score is the inner product in double precision;
