@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from powerlens.llm import blocks as B
 
 NO_ID = np.iinfo(np.int64).max
+HOLDERS = np.dtype([("first", "<i8"), ("several", "u1")])
 RESULT_SCHEMA = "doc_id bigint, n_words bigint, repeats array<struct<start:int,end:int>>, kept_text string"
 
 
@@ -66,11 +67,18 @@ def smallest_by_key(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.
     return distinct, low, high, where
 
 
+def holders(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """What a block tells of a key: the smallest doc_id that has it, and whether others have it too."""
+    out = np.empty(len(low), HOLDERS)
+    out["first"], out["several"] = low, low < high
+    return out
+
+
 def _merge(keys, vals, origin, roles):
-    spans = np.frombuffer(vals, np.int64).reshape(-1, 2)
-    _, low, _, where = smallest_by_key(keys, spans[:, 0])
-    _, _, high, _ = smallest_by_key(keys, spans[:, 1])
-    return np.stack([low[where] < spans[:, 0], low[where] < high[where]], 1).astype(np.uint8), 0
+    held = np.frombuffer(vals, HOLDERS)
+    distinct, low, high, where = smallest_by_key(keys, held["first"])
+    shared = (low < high) | (np.bincount(where, held["several"], len(distinct)) > 0)
+    return np.stack([low[where] < held["first"], shared[where]], 1).astype(np.uint8), 0
 
 
 def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
@@ -91,7 +99,7 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
                 block = B.Block(row)
                 w = Windows(block, length)
                 keys, low, high, _ = smallest_by_key(w.anchor, w.doc)
-                if (sent := B.requests(block, keys, np.stack([low, high], 1), parts)) is not None:
+                if (sent := B.requests(block, keys, holders(low, high), parts)) is not None:
                     yield sent
 
     shared = B.merged(blocks.mapInArrow(seeds, B.REQUEST_SCHEMA), parts, _merge)
@@ -110,7 +118,7 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
             block = B.Block(row)
             start, doc, hashed = seeded(block, right)
             keys, low, high, where = smallest_by_key(hashed, doc)
-            if (rows := B.requests(block, keys, np.stack([low, high], 1), parts)) is not None:
+            if (rows := B.requests(block, keys, holders(low, high), parts)) is not None:
                 sent.append(rows)
         return pa.Table.from_batches(sent) if sent else pa.table({"block": pa.array([], pa.string()), "role": pa.array([], pa.int32()), "part": pa.array([], pa.int32()), "keys": pa.array([], pa.binary()), "vals": pa.array([], pa.binary())})
 
