@@ -72,7 +72,10 @@ def direction_of(niv: str | Column) -> Column:
     return F.when(col(niv) < 0, F.lit("short")).otherwise(F.lit("long"))
 
 
+#: A plain decimal number; Java's own parser also takes type suffixes (12d) and hexadecimal text.
+DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def num(text: str | Column) -> Column:
-    """Read trimmed text as a double; empty, non-numeric and NaN text give null."""
-    v = F.trim(col(text)).try_cast("double")
-    return F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)
+    """Read decimal text as a double; any other text gives null."""
+    return F.when(col(text).rlike(DECIMAL), col(text).try_cast("double"))

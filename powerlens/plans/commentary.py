@@ -133,9 +133,10 @@ def market_commentary_job(spark, tables_dir):
     return market_commentary(by_day, dam)
 
 
-def period_chart_notes_job(spark, tables_dir, start: date = HISTORY_START, end: date = HISTORY_END):
+def period_chart_notes_job(spark, tables_dir, start: date | None = None, end: date | None = None):
     _, by_day, dam = _load(spark, tables_dir)
-    return period_chart_notes(by_day, dam, buckets.range_days(start, end))
+    days = buckets.range_days(start or HISTORY_START, end or HISTORY_END)
+    return period_chart_notes(tables.within(by_day, start, end), tables.within(dam, start, end), days)
 
 
 def budget_guidance_job(spark, tables_dir):

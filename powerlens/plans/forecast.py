@@ -69,9 +69,10 @@ def ingest_forecast_curves(spark: SparkSession, tables_dir: str, output_path: st
     """
     out = output_path or new_work_path(spark, "curves")
     defs, files = _defs_files(spark, tables_dir)
-    curve_src.ingest_forecast_curves(defs, files).write.parquet(f"{out}/curves")
+    built = curve_src.ingest_forecast_curves(defs, files)
+    built.write.parquet(f"{out}/curves")
     curve_src.curve_issues(defs, files).write.parquet(f"{out}/issues")
-    return spark.read.parquet(f"{out}/curves").select("market", "zone", "scenario_id", "year", "price", "position")
+    return spark.read.schema(built.schema).parquet(f"{out}/curves").select("market", "zone", "scenario_id", "year", "price", "position")
 
 
 def split_curve_horizon(spark, tables_dir, as_of: date = AS_OF):

@@ -53,8 +53,9 @@ def grid_mix_daily(spark: SparkSession, tables_dir: str, output_path: str | None
     Missing feeds and unreadable downloads become null columns; they never fail the job.
     """
     out = output_path or new_work_path(spark, "grid_mix_daily")
-    ops.grid_mix_daily(parse_grid_feeds(spark, tables_dir)).write.partitionBy("market").parquet(out)
-    stored = spark.read.parquet(out)
+    mix = ops.grid_mix_daily(parse_grid_feeds(spark, tables_dir))
+    mix.write.partitionBy("market").parquet(out)
+    stored = spark.read.schema(mix.schema).parquet(out)
     return stored.select(
         "market", "zone", "day", "generation_mw", "wind_mw", "demand_mw", "co2_intensity",
         "interconnection_net_mw", "fossil_mw", "renewable_mw", "renewable_pct", "fossil_pct",

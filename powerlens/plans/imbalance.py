@@ -103,40 +103,40 @@ def capture_rates(spark, tables_dir):
 
 
 def _days(start, end):
-    return buckets.range_days(start, end)
+    return buckets.range_days(start or HISTORY_START, end or HISTORY_END)
 
 
-def resample_imbalance(spark, tables_dir, start: date = HISTORY_START, end: date = HISTORY_END):
-    return buckets.resample_imbalance(_imb(spark, tables_dir), _days(start, end))
+def resample_imbalance(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return buckets.resample_imbalance(tables.within(_imb(spark, tables_dir), start, end), _days(start, end))
 
 
-def short_share_by_bucket(spark, tables_dir, start: date = HISTORY_START, end: date = HISTORY_END):
-    return buckets.short_share_by_bucket(_imb(spark, tables_dir), _days(start, end))
+def short_share_by_bucket(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return buckets.short_share_by_bucket(tables.within(_imb(spark, tables_dir), start, end), _days(start, end))
 
 
-def price_envelope(spark, tables_dir, start: date = HISTORY_START, end: date = HISTORY_END):
-    return buckets.price_envelope(_imb(spark, tables_dir), _days(start, end))
+def price_envelope(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return buckets.price_envelope(tables.within(_imb(spark, tables_dir), start, end), _days(start, end))
 
 
-def rolling_volatility(spark, tables_dir, start: date = HISTORY_START, end: date = HISTORY_END):
+def rolling_volatility(spark, tables_dir, start: date | None = None, end: date | None = None):
     days = _days(start, end)
-    return buckets.rolling_volatility(buckets.price_envelope(_imb(spark, tables_dir), days), days)
+    return buckets.rolling_volatility(buckets.price_envelope(tables.within(_imb(spark, tables_dir), start, end), days), days)
 
 
-def volatility_shift(spark, tables_dir, start: date = HISTORY_START, end: date = HISTORY_END):
+def volatility_shift(spark, tables_dir, start: date | None = None, end: date | None = None):
     days = _days(start, end)
-    env = buckets.price_envelope(_imb(spark, tables_dir), days)
+    env = buckets.price_envelope(tables.within(_imb(spark, tables_dir), start, end), days)
     return buckets.volatility_shift(buckets.rolling_volatility(env, days))
 
 
-def half_period_trend(spark, tables_dir, start: date = HISTORY_START, end: date = HISTORY_END):
+def half_period_trend(spark, tables_dir, start: date | None = None, end: date | None = None):
     from powerlens.operators.day_ahead import daily_price_range
 
-    i = buckets.imbalance_trend(_imb(spark, tables_dir), _days(start, end)).withColumn("feed", F.lit("imbalance"))
-    d = buckets.day_ahead_trend(daily_price_range(tables.day_ahead(spark, tables_dir))).withColumn("feed", F.lit("day_ahead"))
+    i = buckets.imbalance_trend(tables.within(_imb(spark, tables_dir), start, end), _days(start, end)).withColumn("feed", F.lit("imbalance"))
+    d = buckets.day_ahead_trend(daily_price_range(tables.within(tables.day_ahead(spark, tables_dir), start, end))).withColumn("feed", F.lit("day_ahead"))
     cols = [*SERIES, "feed", "n_buckets", "first_mean", "second_mean", "trend_pct", "direction"]
     return i.select(*cols).unionByName(d.select(*cols))
 
 
-def price_overlay(spark, tables_dir, start: date = HISTORY_START, end: date = HISTORY_END):
-    return buckets.price_overlay(_imb(spark, tables_dir), tables.day_ahead(spark, tables_dir), _days(start, end))
+def price_overlay(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return buckets.price_overlay(tables.within(_imb(spark, tables_dir), start, end), tables.within(tables.day_ahead(spark, tables_dir), start, end), _days(start, end))

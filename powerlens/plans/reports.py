@@ -80,10 +80,11 @@ def _ingest(spark: SparkSession, tables_dir: str, kind: str, output_path: str |
     landed = files.where(F.col("kind") == kind)
     checkpoint_root(spark)
     parsed = reports.parse_chosen(files, kind).checkpoint(eager=True)
-    reports.typed_rows(parsed, kind).write.partitionBy("trade_date").parquet(f"{out}/rows")
+    rows = reports.typed_rows(parsed, kind)
+    rows.write.partitionBy("trade_date").parquet(f"{out}/rows")
     reports.quarantine_of(parsed).write.parquet(f"{out}/quarantine")
     due_report_flags(landed, kind).write.parquet(f"{out}/flags")
-    return spark.read.parquet(f"{out}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{out}/rows")
 
 
 def ingest_imbalance_reports(spark, tables_dir, output_path: str | None = None):

@@ -19,6 +19,8 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
+#: What an unquoted empty field reads as before it becomes null; no text holds this character.
+NULL_MARK = "\u0000"
 
 
 def export_csv(df: DataFrame, path: str, drop: tuple[str, ...] = ()) -> None:
@@ -27,5 +29,5 @@ def export_csv(df: DataFrame, path: str, drop: tuple[str, ...] = ()) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read an export back with its schema; empty fields become null."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    """Read an export back with its schema; empty fields become null, quoted empty text stays empty."""
+    return spark.read.options(**CSV_OPTIONS).option("nullValue", NULL_MARK).option("multiLine", "true").schema(schema).csv(path)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from powerlens import SERIES
+from powerlens.functions.columns import num
 
 # Labels that mark a price column or row, matched case-insensitively as substrings.
 PRICE_WORDS = ("price", "power", "eur", "wholesale", "electricity", "pwr")
@@ -33,17 +34,12 @@ DEFAULT_CANDIDATES = (
 SCENARIO = [*SERIES, "scenario_id"]
 
 
-def _num(x: Column) -> Column:
-    v = F.trim(x).try_cast("double")
-    return F.when(~F.isnan(v), v)
-
-
 def _whole(x: Column) -> Column:
     return x.try_cast("int")
 
 
 def _is_year(x: Column) -> Column:
-    w = _whole(_num(x))
+    w = _whole(num(x))
     return w.between(*YEAR_RANGE)
 
 
@@ -68,7 +64,7 @@ def select_curve_payloads(definitions: DataFrame, files: DataFrame) -> DataFrame
     zone or market and has metadata. A candidate's file is its latest readable
     status-200 download; the best-ranked candidate with a file wins.
     """
-    scenarios = files.select(*SCENARIO).distinct()
+    scenarios = files.select(*SCENARIO).unionByName(definitions.select(*SCENARIO)).distinct()
     code = F.lower(F.trim(F.col("region_code")))
     matching = definitions.where(
         ((code == F.lower(F.col("zone"))) | (code == F.lower(F.col("market")))) & F.col("meta_url").isNotNull()
@@ -143,17 +139,17 @@ def read_curve_layouts(payloads: DataFrame) -> DataFrame:
 
     def rows_by_line(ycol):
         return F.filter(
-            F.transform("data", lambda line, i: point(_num(F.get(_cells(line), ycol)), _num(F.get(_cells(line), F.col("pi"))), i)),
+            F.transform("data", lambda line, i: point(num(F.get(_cells(line), ycol)), num(F.get(_cells(line), F.col("pi"))), i)),
             keep,
         )
 
     kw_line = F.get(F.filter("data", lambda line: F.exists(_cells(line), _has_price_word)), 0)
     numeric_line = F.get(
-        F.filter("data", lambda line: F.forall("yc", lambda j: _num(F.get(_cells(line), j)).isNotNull())), 0
+        F.filter("data", lambda line: F.forall("yc", lambda j: num(F.get(_cells(line), j)).isNotNull())), 0
     )
     price_line = F.coalesce(kw_line, numeric_line)
     rows_by_column = F.filter(
-        F.transform("yc", lambda j, k: point(_num(F.get(F.col("h1"), j)), _num(F.get(_cells(price_line), j)), k)),
+        F.transform("yc", lambda j, k: point(num(F.get(F.col("h1"), j)), num(F.get(_cells(price_line), j)), k)),
         keep,
     )
     layout = F.when(is_rows, "year_rows").when(is_cols, "year_columns").when(is_index, "year_index")
@@ -186,8 +182,8 @@ def ingest_forecast_curves(definitions: DataFrame, files: DataFrame) -> DataFram
 
 
 def curve_issues(definitions: DataFrame, files: DataFrame) -> DataFrame:
-    """Scenarios without a winning file or whose chosen file gives an empty curve."""
-    scenarios = files.select(*SCENARIO).distinct()
+    """Defined or downloaded scenarios without a winning file or whose chosen file gives an empty curve."""
+    scenarios = files.select(*SCENARIO).unionByName(definitions.select(*SCENARIO)).distinct()
     win = select_curve_payloads(definitions, files)
     rows = read_curve_layouts(winning_bodies(definitions, files)).select(*SCENARIO).distinct()
     no_file = scenarios.join(win, SCENARIO, "left_anti").withColumn("issue", F.lit("no_file"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from powerlens import SERIES
 from powerlens.functions import num
-from powerlens.sources.tables import spread_documents
 
 MIN_BODY_CHARS = 500
 INTERVALS_PER_DAY = 288
@@ -109,7 +108,7 @@ XML_OPTIONS = {
 def parse_documents(docs: DataFrame, row_tag: str = "Row", fields=REPORT_FIELDS) -> DataFrame:
     """Parse each body; adds ``rows`` (array of attribute structs) and ``malformed``."""
     x = F.from_xml(F.col("body"), _xml_schema(row_tag, fields), XML_OPTIONS)
-    return spread_documents(docs).withColumn("_x", x).select(
+    return docs.withColumn("_x", x).select(
         "*", F.col(f"_x.`{row_tag}`").alias("rows"), F.col("_x._corrupt_record").isNotNull().alias("malformed")
     ).drop("_x")
 
@@ -162,13 +161,16 @@ def parse_chosen(files: DataFrame, kind: str) -> DataFrame:
     return parsed.drop("body")
 
 
-def typed_rows(parsed: DataFrame, kind: str) -> DataFrame:
-    """Typed rows of parsed documents, in the column order of the loaded table of ``kind``."""
+def typed_rows(parsed: DataFrame, kind: str, *extra: str) -> DataFrame:
+    """Typed rows of parsed documents, in the column order of the loaded table of ``kind``.
+
+    ``extra`` may add ``row_no``, the 1-based position of a row in its document.
+    """
     fields = IMBALANCE_FIELDS if kind == "imbalance" else DAY_AHEAD_FIELDS
     t = _flatten(parsed, fields)
     if kind == "imbalance":
-        return t.select(*SERIES, "trade_date", "start_time", "end_time", "price", "niv", "doc_id")
-    return t.select(*SERIES, "trade_date", "start_time", "end_time", "price", "doc_id")
+        return t.select(*SERIES, "trade_date", "start_time", "end_time", "price", "niv", "doc_id", *extra)
+    return t.select(*SERIES, "trade_date", "start_time", "end_time", "price", "doc_id", *extra)
 
 
 def _flatten(parsed: DataFrame, fields) -> DataFrame:

@@ -11,6 +11,8 @@ ITEM = (
     "struct<scenarioGlobalId: string, id: string, name: string, description: string, "
     "longDescription: string, publicationDate: string>"
 )
+#: An ISO date, alone or with a time of day.
+PUBLISHED = r"^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}.*)?\s*$"
 UNDATED = "2000-01-01 00:00:00"
 
 
@@ -27,10 +29,10 @@ def parse_scenario_catalog(catalogs: DataFrame) -> DataFrame:
     missing or unreadable publication date becomes 2000-01-01 UTC.
     """
     ok = catalogs.where((F.col("status") == 200) & F.col("body").isNotNull())
-    body = F.ltrim(F.col("body"))
+    body = F.col("body")
     items = (
-        F.when(body.startswith("["), F.from_json("body", f"array<{ITEM}>"))
-        .when(body.startswith("{"), F.from_json("body", f"struct<data: struct<getScenarios: array<{ITEM}>>>")["data"]["getScenarios"])
+        F.when(body.rlike(r"^\s*\["), F.from_json("body", f"array<{ITEM}>"))
+        .when(body.rlike(r"^\s*\{"), F.from_json("body", f"struct<data: struct<getScenarios: array<{ITEM}>>>")["data"]["getScenarios"])
     )
     rows = ok.select("doc_id", *SERIES, "fetched_at", F.posexplode(items).alias("position", "s"))
     rows = rows.select(
@@ -40,7 +42,8 @@ def parse_scenario_catalog(catalogs: DataFrame) -> DataFrame:
         F.col("s.description").alias("d1"), F.col("s.longDescription").alias("d2"),
         F.col("s.publicationDate").alias("pub"),
     )
-    published = F.coalesce(F.trim(F.col("pub")).try_cast("timestamp"), F.lit(UNDATED).cast("timestamp"))
+    dated = F.when(F.col("pub").rlike(PUBLISHED), F.trim("pub").try_cast("timestamp"))
+    published = F.coalesce(dated, F.lit(UNDATED).cast("timestamp"))
     return rows.select(
         "doc_id", *SERIES, "fetched_at", "position",
         F.coalesce(_non_empty("gid"), _non_empty("sid")).alias("scenario_id"),

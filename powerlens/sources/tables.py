@@ -7,7 +7,10 @@ tables may hold exact repeated rows from re-runs; ``imbalance`` and
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from powerlens.session import prepare
 
@@ -19,6 +22,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The table as a pattern, which a stream can read whether it is one file or a folder of part files."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     prepare(spark)
     return spark.read.parquet(table_path(folder, name))
@@ -34,15 +42,10 @@ def day_ahead(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "dam_prices").select(*DAY_AHEAD_COLUMNS).distinct()
 
 
-def spread_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Spread a table of whole documents over the cluster before parsing.
-
-    Parsing a document is CPU work that expands it into many rows. When the
-    scan yields fewer partitions than the cluster has cores (a few large files),
-    the documents are hash-partitioned by ``key``; a scan that is already wide
-    is left alone, so no shuffle of raw bodies is added at scale.
-    """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores, key)
-    return docs
+def within(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """Rows whose trade date lies in [start, end]; a side left out is open."""
+    if start is not None:
+        rows = rows.where(F.col("trade_date") >= F.lit(start))
+    if end is not None:
+        rows = rows.where(F.col("trade_date") <= F.lit(end))
+    return rows

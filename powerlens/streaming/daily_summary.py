@@ -5,7 +5,8 @@ recomputes the summary of only the (series, day) keys it touched from all of
 their logged rows, so late rows revise old days. Exact repeated rows count
 once in the summary, so a replayed batch, which appends its rows again, cannot
 double count. The logs are only ever appended. The current summary is the
-latest version of each key, with replayed copies of a version removed on read.
+latest version of each key; a batch replayed after a failure repeats a
+version, of which the read keeps one row per key.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def process_batch(batch: DataFrame, batch_id: int, dam: DataFrame, out: str) ->
 
 
 def current_summary(spark: SparkSession, out: str) -> DataFrame:
-    s = spark.read.parquet(f"{out}/summary").distinct()
+    s = spark.read.parquet(f"{out}/summary").dropDuplicates([*KEY, "version"])
     latest = s.groupBy(*KEY).agg(F.max("version").alias("version"))
     return s.join(latest, [*KEY, "version"]).select(
         *KEY, "mean_price", "peak_price", "low_price", "mean_niv", "flips", "pct_short", "dam_mean", "basis"
@@ -42,13 +43,13 @@ def current_summary(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start(spark: SparkSession, source_dir: str, dam: DataFrame, out: str, checkpoint: str, schema,
-          glob: str = "*.parquet", files_per_trigger: int = 1, available_now: bool = True):
+          glob: str = "*.parquet", files_per_trigger: int | None = None, available_now: bool = True):
     """Start the summary stream over Parquet files of loaded imbalance rows in ``source_dir``."""
     prepare(spark)
-    stream = (
-        spark.readStream.schema(schema).option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
-    )
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(source_dir)
     writer = stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, dam, out)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -59,6 +60,6 @@ def stream_daily_summary_job(spark: SparkSession, tables_dir: str, output_path:
     out = output_path or new_work_path(spark, "stream-daily-summary")
     dam = tables.day_ahead(spark, tables_dir)
     schema = IMBALANCE_PRICES
-    q = start(spark, tables_dir, dam, f"{out}/table", f"{out}/checkpoint", schema, glob="imbalance_prices.parquet")
+    q = start(spark, tables.stream_path(tables_dir, "imbalance_prices"), dam, f"{out}/table", f"{out}/checkpoint", schema)
     q.awaitTermination()
     return current_summary(spark, f"{out}/table")

@@ -210,7 +210,8 @@ def test_curve_issues_match_plain_reading(spark, data_root, folder):
     bodies = {f.doc_id: f.body for f in files}
     winners = {(w.market, w.zone, w.scenario_id): w.doc_id for w in jobs.select_curve_payloads(spark, d).collect()}
     expected = set()
-    for key in {(f.market, f.zone, f.scenario_id) for f in files}:
+    defined = tables.read_table(spark, d, "curve_definitions").collect()
+    for key in {(f.market, f.zone, f.scenario_id) for f in [*files, *defined]}:
         if key not in winners:
             expected.add((*key, "no_file"))
         elif not read_curve(bodies[winners[key]]):

@@ -31,11 +31,26 @@ def jobs():
     return out
 
 
+def unpartitioned_windows(plan):
+    """Window operators of a plan whose specification names no partition column."""
+    return [w for w in re.findall(r"windowspecdefinition\(([^\n]*)", plan) if re.match(r"[^,]* (ASC|DESC) NULLS|specifiedwindowframe", w)]
+
+
+def test_unpartitioned_window_is_noticed(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = spark.range(3).withColumn("k", F.col("id") % 2)
+    for w, bad in ((Window.orderBy("id"), True), (Window.partitionBy("k").orderBy("id"), False)):
+        plan = rows.select(F.lag("id").over(w))._jdf.queryExecution().executedPlan().toString()
+        assert bool(unpartitioned_windows(plan)) == bad
+
+
 @pytest.mark.parametrize("name,fn", jobs(), ids=[n for n, _ in jobs()])
 def test_plan_is_jvm_side_and_partitioned(spark, data_root, name, fn):
     plan = fn(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert not re.search(r"Window \[[^\n]*\], \[\], \[", plan), "window without partition"
+    assert not unpartitioned_windows(plan)
 
 
 def test_trade_date_filter_is_pushed_down(spark, data_root):

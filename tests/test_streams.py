@@ -7,6 +7,8 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from powerlens.operators.daily import daily_summary
 from powerlens.operators.prep import distinct_by_day
 from powerlens.sources import reports, tables
@@ -59,3 +61,33 @@ def test_summary_stream_revises_late_days(spark, data_root):
     got = summary_stream.current_summary(spark, f"{out}/table")
     want = daily_summary(distinct_by_day(imb.select(*tables.IMBALANCE_COLUMNS)), dam)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "summary stream")
+
+
+def test_stream_jobs_read_folder_tables(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="folder-tables-")
+    for name in ("report_files", "imbalance_prices", "dam_prices"):
+        tables.read_table(spark, src, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    got = report_ingest.stream_report_ingest_job(spark, folder)
+    want = reports.ingest_imbalance_reports(tables.read_table(spark, src, "report_files"))
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "report job")
+    got = summary_stream.stream_daily_summary_job(spark, folder)
+    imb = tables.read_table(spark, src, "imbalance_prices").select(*tables.IMBALANCE_COLUMNS)
+    want = daily_summary(distinct_by_day(imb), tables.day_ahead(spark, src))
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "summary job")
+
+
+def test_replayed_batches_count_once(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    out = tempfile.mkdtemp(prefix="replay-")
+    imb, dam = tables.read_table(spark, src, "imbalance_prices"), tables.day_ahead(spark, src)
+    summary_stream.process_batch(imb, 0, dam, f"{out}/summary")
+    summary_stream.process_batch(imb, 0, dam.withColumn("price", F.col("price") + 1), f"{out}/summary")
+    got = summary_stream.current_summary(spark, f"{out}/summary")
+    assert got.count() == got.select("market", "zone", "day").distinct().count() > 0
+    files = tables.read_table(spark, src, "report_files")
+    twice = files.withColumn("body", F.regexp_replace("body", r"(<Row [^>]*/>)", "$1$1"))
+    for _ in range(2):
+        report_ingest.process_batch(twice, 0, f"{out}/reports")
+    got, want = report_ingest.current_rows(spark, f"{out}/reports"), reports.ingest_imbalance_reports(twice)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "replayed reports")
