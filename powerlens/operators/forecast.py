@@ -16,8 +16,8 @@ SCENARIO = [*SERIES, "scenario_id"]
 BANDS = {"near_mean": (0, 2), "medium_mean": (3, 6), "long_mean": (7, 15)}
 
 
-def rank_scenarios(scenarios: DataFrame) -> DataFrame:
-    """Newest publication first (catalog order breaks ties); mark the default scenario.
+def with_ranks(scenarios: DataFrame) -> DataFrame:
+    """Catalog items with rank, newest publication first (catalog order breaks ties), and is_default.
 
     The default is the best-ranked scenario whose lower-cased name contains
     'central', else rank 1.
@@ -26,11 +26,12 @@ def rank_scenarios(scenarios: DataFrame) -> DataFrame:
     ranked = scenarios.withColumn("rank", F.row_number().over(w).cast("int"))
     central = F.lower(F.col("name")).contains("central")
     default_rank = F.coalesce(F.min(F.when(central, F.col("rank"))).over(Window.partitionBy(*SERIES)), F.lit(1))
-    out = ranked.withColumn("default_rank", default_rank)
-    return out.select(
-        *SERIES, "rank", "position", "scenario_id", "name", "published_at",
-        (F.col("rank") == F.col("default_rank")).alias("is_default"),
-    )
+    return ranked.withColumn("is_default", F.col("rank") == default_rank)
+
+
+def rank_scenarios(scenarios: DataFrame) -> DataFrame:
+    """Scenarios by rank, with the default one marked."""
+    return with_ranks(scenarios).select(*SERIES, "rank", "position", "scenario_id", "name", "published_at", "is_default")
 
 
 def scenario_type(name) -> F.Column:
@@ -159,3 +160,35 @@ def forecast_report(ranked: DataFrame, curves: DataFrame, imb: DataFrame, as_of:
         (F.year("published_at") <= 2000).alias("undated"),
         "near_mean", "medium_mean", "long_mean", "first_change", "ytd_actual", "n_scenarios",
     )
+
+
+def scenario_outlook(ranked: DataFrame, curves: DataFrame, imb: DataFrame, as_of: date) -> DataFrame:
+    """Details, horizon prices, first change and this year's actual price of every scenario.
+
+    ``ranked`` comes from ``with_ranks``. Scenarios without an id or a curve keep their row.
+    """
+    future = curves.groupBy(*SCENARIO).agg(F.count_if(F.col("year") >= as_of.year).alias("n_future"))
+    out = (
+        ranked.join(curve_horizon_bands(curves, as_of), SCENARIO, "left")
+        .join(curve_first_year_change(curves, as_of).select(*SCENARIO, "first_change"), SCENARIO, "left")
+        .join(future, SCENARIO, "left").join(year_to_date(imb, as_of), list(SERIES), "left")
+    )
+    return out.select(
+        *SERIES, "rank", "scenario_id", "name", "description", "published_at", "is_default", scenario_type(F.col("name")).alias("scenario_type"),
+        (F.year("published_at") <= 2000).alias("undated"), *BANDS, "first_change", F.coalesce("n_future", F.lit(0)).cast("bigint").alias("n_future"), "ytd_actual",
+    )
+
+
+def scenario_accuracy(ranked: DataFrame, curves: DataFrame, imb: DataFrame, as_of: date) -> DataFrame:
+    """Error of each scenario's curve in the years since its publication, ranked within the series.
+
+    Years before the publication are hindsight and left out. A year listed twice counts
+    with its first position.
+    """
+    price = curves.groupBy(*SCENARIO, "year").agg(F.min_by("price", "position").alias("price"))
+    years = price.join(annual_actuals(imb, as_of), [*SERIES, "year"]).join(ranked, SCENARIO).where(F.col("year") >= F.year("published_at"))
+    error = F.col("price") - F.col("mean_price")
+    out = years.groupBy(*SERIES, "rank", "scenario_id", "name", "published_at").agg(
+        F.count(F.lit(1)).alias("n_years"), F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error"),
+    )
+    return out.withColumn("accuracy_rank", F.row_number().over(Window.partitionBy(*SERIES).orderBy("mean_abs_error", "rank")))

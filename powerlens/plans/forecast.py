@@ -23,6 +23,16 @@ def rank_scenarios(spark, tables_dir):
     return ops.rank_scenarios(scen_src.parse_scenario_catalog(catalogs))
 
 
+def scenario_outlook(spark, tables_dir, as_of: date = AS_OF):
+    catalogs = scen_src.latest_catalogs(tables.read_table(spark, tables_dir, "scenario_catalogs"))
+    ranked = ops.with_ranks(scen_src.parse_scenario_catalog(catalogs))
+    return ops.scenario_outlook(ranked, materialized_curves(spark, tables_dir), tables.imbalance(spark, tables_dir), as_of)
+
+
+def scenario_accuracy(spark, tables_dir, as_of: date = AS_OF):
+    return ops.scenario_accuracy(rank_scenarios(spark, tables_dir), curves(spark, tables_dir), tables.imbalance(spark, tables_dir), as_of)
+
+
 def classify_scenarios(spark, tables_dir):
     return ops.classify_scenarios(rank_scenarios(spark, tables_dir))
 

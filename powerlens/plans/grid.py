@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from powerlens.operators import capture
 from powerlens.operators import grid as ops
+from powerlens.operators.distributions import tag_feeds
 from powerlens.session import new_work_path
 from powerlens.sources import tables
+from powerlens.sources.grid_feeds import grid_feed_coverage as coverage
 from powerlens.sources.grid_feeds import parse_grid_feeds as parse
 
 
@@ -47,6 +50,15 @@ def grid_period_kpis(spark, tables_dir):
     return ops.grid_period_kpis(grid_daily(spark, tables_dir))
 
 
+def grid_feed_coverage(spark, tables_dir):
+    return coverage(tables.read_table(spark, tables_dir, "grid_files"), tables.read_table(spark, tables_dir, "feed_columns"))
+
+
+def wind_capture_rates(spark, tables_dir):
+    prices = tag_feeds(tables.imbalance(spark, tables_dir), tables.day_ahead(spark, tables_dir))
+    return capture.wind_capture_rates(grid_hourly(spark, tables_dir), prices)
+
+
 def grid_mix_daily(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the daily grid mix table (Parquet, partitioned by market) and return it as stored.
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powerlens import SERIES
-from powerlens.operators import buckets, daily, flips, imbalance as imb_ops
+from powerlens.operators import buckets, capture, daily, flips, gaps, weekly
+from powerlens.operators import imbalance as imb_ops
+from powerlens.operators.distributions import tag_feeds
 from powerlens.operators.prep import distinct_by_day
 from powerlens.plans.defaults import HISTORY_END, HISTORY_START
 from powerlens.sources import tables
@@ -140,3 +142,20 @@ def half_period_trend(spark, tables_dir, start: date | None = None, end: date |
 
 def price_overlay(spark, tables_dir, start: date | None = None, end: date | None = None):
     return buckets.price_overlay(tables.within(_imb(spark, tables_dir), start, end), tables.within(tables.day_ahead(spark, tables_dir), start, end), _days(start, end))
+
+
+def price_overlay_monitor(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return weekly.price_overlay_monitor(tables.within(tables.imbalance(spark, tables_dir), start, end), tables.within(tables.day_ahead(spark, tables_dir), start, end))
+
+
+def weekly_market_report(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return weekly.weekly_market_report(tables.within(_imb_days(spark, tables_dir), start, end), tables.within(tables.day_ahead(spark, tables_dir), start, end))
+
+
+def volume_weighted_capture(spark, tables_dir):
+    positions = tables.read_table(spark, tables_dir, "position_volumes").distinct()
+    return capture.volume_weighted_capture(positions, tables.imbalance(spark, tables_dir), tables.day_ahead(spark, tables_dir))
+
+
+def find_price_gaps(spark, tables_dir):
+    return gaps.find_price_gaps(tag_feeds(tables.read_table(spark, tables_dir, "imbalance_prices"), tables.read_table(spark, tables_dir, "dam_prices")))

@@ -54,6 +54,30 @@ def parse_day_ahead_documents(spark, tables_dir):
     return day_ahead_api.parse_day_ahead_documents(tables.read_table(spark, tables_dir, "dam_responses"))
 
 
+def load_day_ahead_responses(spark, tables_dir, output_path: str | None = None):
+    """Day-ahead table rows from API responses, one price per series and time, written by trade_date."""
+    out = output_path or new_work_path(spark, "day-ahead-responses")
+    rows = day_ahead_api.day_ahead_prices(tables.read_table(spark, tables_dir, "dam_responses"))
+    rows.repartition("trade_date").write.partitionBy("trade_date").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out).select(*tables.DAY_AHEAD_COLUMNS)
+
+
+def nightly_market_update(spark, tables_dir, as_of: date = AS_OF, output_path: str | None = None):
+    """Refresh both price tables from the landed reports and bring the daily summary up to date.
+
+    The tables and ``daily_summary`` are published as a new folder, which then serves as
+    the next ``tables_dir``; the tables read from stay as they are.
+    """
+    out = output_path or new_work_path(spark, "market-update")
+    refreshed = {"imbalance_prices": daily_refresh_imbalance(spark, tables_dir, as_of), "dam_prices": daily_refresh_day_ahead(spark, tables_dir, as_of)}
+    for name, table in refreshed.items():
+        table.write.parquet(tables.table_path(out, name))
+    imb = distinct_by_day(tables.read_table(spark, out, "imbalance_prices"))
+    summary = daily_summary(imb, tables.day_ahead(spark, out))
+    summary.write.parquet(tables.table_path(out, "daily_summary"))
+    return spark.read.schema(DAILY_SUMMARY_SCHEMA).parquet(tables.table_path(out, "daily_summary"))
+
+
 def due_report_flags(landed: DataFrame, kind: str) -> DataFrame:
     """Due reports of ``kind`` that failed or are missing, over each series' landed days.
 

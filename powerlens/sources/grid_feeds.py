@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from powerlens.functions import num
+from powerlens import SERIES
+from powerlens.functions import num, pct
 
 GRID_TIME_FORMAT = "dd MMMM yyyy HH:mm"
 
@@ -55,3 +56,34 @@ def parse_grid_feeds(files: DataFrame, feed_columns: DataFrame) -> DataFrame:
     return j.where(F.get(F.col("value_cols"), F.col("position") - 1).isNotNull()).select(
         "doc_id", "market", "zone", "feed", "ts", "metric", num(cell).alias("value")
     )
+
+
+def grid_feed_coverage(files: DataFrame, feed_columns: DataFrame) -> DataFrame:
+    """Days with and without readings, and failed downloads, for every series and known feed.
+
+    A day is due if any download of the series covers it. Equal bodies of a feed are
+    equally readable, so downloads are matched to their readings by a hash of the body.
+    The days of a series are held as arrays, bounded by the length of its history. The
+    few feed names are read when the plan is built.
+    """
+    feeds = sorted(r[0] for r in feed_columns.where(F.col("feed").isNotNull()).select("feed").distinct().collect())
+    keyed = files.withColumn("doc_id", F.xxhash64("feed", "body"))
+    days = F.when(F.col("date_from") <= F.col("date_to"), F.sequence("date_from", "date_to"))
+    every = lambda c: F.array_distinct(F.flatten(F.collect_set(c)))
+    due = keyed.groupBy(*SERIES).agg(every(days).alias("due"))
+    due = due.withColumn("feed", F.explode(F.array(*map(F.lit, feeds)).cast("array<string>")))
+    read = parse_grid_feeds(keyed, feed_columns).where(F.col("value").isNotNull())
+    read = read.groupBy(*SERIES, "feed", "doc_id").agg(F.collect_set(F.to_date("ts")).alias("days"))
+    usable = readable_grid_files(keyed).groupBy(*SERIES, "feed").agg(F.count(F.lit(1)).alias("usable"))
+    per_feed = keyed.join(read, [*SERIES, "feed", "doc_id"], "left").groupBy(*SERIES, "feed").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if((F.col("status") == 200) & F.col("days").isNotNull()).alias("read"), every("days").alias("days"),
+    )
+    out = due.join(per_feed, [*SERIES, "feed"], "left").join(usable, [*SERIES, "feed"], "left")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    known = F.coalesce("days", F.array().cast("array<date>"))
+    n_due, missing = F.size("due"), F.size(F.array_except("due", known))
+    return out.select(
+        *SERIES, "feed", count(F.col("n")).alias("n_downloads"), count(F.col("n") - F.coalesce("usable", F.lit(0))).alias("missing_downloads"),
+        count(F.col("usable") - F.col("read")).alias("unreadable_downloads"), count(n_due).alias("days_due"), count(F.size(known)).alias("days_with_readings"),
+        count(missing).alias("days_missing"), pct(n_due - missing, n_due).alias("coverage_pct"),
+    )

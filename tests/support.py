@@ -13,7 +13,7 @@ import duckdb
 PLAN_MODULES = ("imbalance", "day_ahead", "distributions", "grid", "forecast", "reports", "commentary", "views")
 TABLES = (
     "imbalance_prices", "dam_prices", "report_files", "dam_responses", "grid_files",
-    "scenario_catalogs", "curve_definitions", "curve_files", "feed_columns",
+    "scenario_catalogs", "curve_definitions", "curve_files", "feed_columns", "position_volumes",
 )
 SQL_ROOT = Path(__file__).resolve().parent.parent / "powerlens"
 
