@@ -89,9 +89,11 @@ def _bucket_stats(imb: DataFrame, grain: str) -> DataFrame:
 def resample_imbalance(imb: DataFrame, days: int) -> DataFrame:
     """Mean price and NIV per bucket at the grain for ``days``, empty buckets kept.
 
-    At the raw grain a bucket is one five-minute start time.
+    At the raw grain every row stays as it is, without gaps added.
     """
     grain = resample_grain(days)
+    if grain == "raw":
+        return imb.select(*SERIES, F.col("start_time").alias("bucket_start"), F.col("price").alias("mean_price"), F.col("niv").alias("mean_niv"), F.lit(1).cast("bigint").alias("n_rows"))
     agg = _bucket_stats(imb, grain)
     out = with_spine(agg, grain, {"n_rows": 0})
     return out.select(*SERIES, "bucket_start", "mean_price", "mean_niv", F.col("n_rows").cast("bigint"))

@@ -78,18 +78,20 @@ def nightly_market_update(spark, tables_dir, as_of: date = AS_OF, output_path: s
     return spark.read.schema(DAILY_SUMMARY_SCHEMA).parquet(tables.table_path(out, "daily_summary"))
 
 
-def due_report_flags(landed: DataFrame, kind: str) -> DataFrame:
+def due_report_flags(files: DataFrame, kind: str) -> DataFrame:
     """Due reports of ``kind`` that failed or are missing, over each series' landed days.
 
-    A series' days run from the first to the last day stamped in its landed names.
+    A series' days run from the first to the last day stamped in its landed names of that
+    kind. If none of them landed, the days of its other reports count.
     """
     stamp = reports.name_stamp_date(F.col("name"))
-    if kind == "day_ahead":
-        stamp = F.date_sub(stamp, 1)
-    span = landed.groupBy(*SERIES).agg(F.min(stamp).alias("d0"), F.max(stamp).alias("d1")).where(F.col("d0").isNotNull())
+    day = F.when(F.col("kind") == "day_ahead", F.date_sub(stamp, 1)).otherwise(stamp)
+    own = F.when(F.col("kind") == kind, day)
+    span = files.groupBy(*SERIES).agg(F.coalesce(F.min(own), F.min(day)).alias("d0"), F.coalesce(F.max(own), F.max(day)).alias("d1"))
+    span = span.where(F.col("d0").isNotNull())
     series_days = span.select(*SERIES, F.explode(F.sequence("d0", "d1")).alias("day"))
     manifest = reports.due_reports(series_days).where(F.col("kind") == kind)
-    flags = reports.resolve_reports(manifest, landed)
+    flags = reports.resolve_reports(manifest, files.where(F.col("kind") == kind))
     return flags.where(F.col("outcome") != "accepted")
 
 
@@ -101,13 +103,12 @@ def _ingest(spark: SparkSession, tables_dir: str, kind: str, output_path: str |
     """
     out = output_path or new_work_path(spark, f"ingest-{kind}")
     files = _files(spark, tables_dir)
-    landed = files.where(F.col("kind") == kind)
     checkpoint_root(spark)
     parsed = reports.parse_chosen(files, kind).checkpoint(eager=True)
     rows = reports.typed_rows(parsed, kind)
     rows.write.partitionBy("trade_date").parquet(f"{out}/rows")
     reports.quarantine_of(parsed).write.parquet(f"{out}/quarantine")
-    due_report_flags(landed, kind).write.parquet(f"{out}/flags")
+    due_report_flags(files, kind).write.parquet(f"{out}/flags")
     return spark.read.schema(rows.schema).parquet(f"{out}/rows")
 
 
@@ -209,5 +210,4 @@ def report_quarantine(spark, tables_dir):
 def missing_reports(spark, tables_dir):
     """Due reports over the days the landed names cover that failed or were never fetched."""
     files = _files(spark, tables_dir)
-    imb = due_report_flags(files.where(F.col("kind") == "imbalance"), "imbalance")
-    return imb.unionByName(due_report_flags(files.where(F.col("kind") == "day_ahead"), "day_ahead"))
+    return due_report_flags(files, "imbalance").unionByName(due_report_flags(files, "day_ahead"))

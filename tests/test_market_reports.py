@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from powerlens.operators import capture, forecast, gaps, weekly
+from powerlens.operators import buckets, capture, forecast, gaps, weekly
 from powerlens.operators.daily import capture_rates, period_basis
 from powerlens.operators.distributions import price_percentiles, tag_feeds
 from powerlens.operators.flips import flip_rate
@@ -103,3 +103,17 @@ def test_a_second_nightly_update_changes_nothing(spark, data_root, tmp_path):
         assert stored[0].exceptAll(stored[1]).isEmpty() and stored[1].exceptAll(stored[0]).isEmpty()
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         reports.nightly_market_update(spark, str(source), output_path=str(first))
+
+
+def test_short_ranges_keep_their_raw_rows(spark):
+    rows = [*imbalance_rows(), *imbalance_rows(prices=[7.0], nivs=[8.0], start_minute=60), *imbalance_rows(prices=[9.0], nivs=[8.0], start_minute=60)]
+    got = [tuple(r) for r in buckets.resample_imbalance(imbalance_df(spark, rows), 7).collect()]
+    assert_same_rows(got, [(r[0], r[1], r[3], r[5], r[6], 1) for r in rows])
+
+
+def test_a_feed_that_never_landed_is_missing_on_the_days_of_the_other(spark):
+    files = spark.createDataFrame(
+        [(1, "M", "Z", "imbalance", "IMB5_Z_202503030000.xml", "primary", "u", ts(MONDAY), 404, None)],
+        "doc_id bigint, market string, zone string, kind string, name string, location string, url string, fetched_at timestamp, status int, body string")
+    got = reports.due_report_flags(files, "day_ahead").select("day", "name", "outcome").collect()
+    assert [tuple(r) for r in got] == [(MONDAY, "DA60_Z_20250304.xml", "missing")]
