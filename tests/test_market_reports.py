@@ -13,6 +13,7 @@ from powerlens.operators.distributions import price_percentiles, tag_feeds
 from powerlens.operators.flips import flip_rate
 from powerlens.operators.imbalance import period_price_stats, regime_exposure
 from powerlens.operators.prep import distinct_by_day
+from powerlens.plans import forecast as plans
 from powerlens.plans import reports
 from powerlens.sources.day_ahead_api import day_ahead_prices
 from powerlens.sources.grid_feeds import grid_feed_coverage
@@ -117,3 +118,11 @@ def test_a_feed_that_never_landed_is_missing_on_the_days_of_the_other(spark):
         "doc_id bigint, market string, zone string, kind string, name string, location string, url string, fetched_at timestamp, status int, body string")
     got = reports.due_report_flags(files, "day_ahead").select("day", "name", "outcome").collect()
     assert [tuple(r) for r in got] == [(MONDAY, "DA60_Z_20250304.xml", "missing")]
+
+
+def test_default_scenarios_agree_with_the_forecast_report(spark, data_root):
+    source = f"{data_root}/odd"
+    shared = ["market", "zone", "scenario_id", "name", "published_at", "scenario_type", "undated", "near_mean", "medium_mean", "long_mean", "first_change", "ytd_actual"]
+    outlook = plans.scenario_outlook(spark, source)
+    assert_same_rows(outlook.where("is_default").select(*shared).collect(), plans.forecast_report(spark, source).select(*shared).collect())
+    assert outlook.count() == plans.rank_scenarios(spark, source).count()
