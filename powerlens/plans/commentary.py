@@ -122,23 +122,22 @@ def budget_guidance(imb: DataFrame, dam: DataFrame) -> DataFrame:
     )
 
 
-def _load(spark, d):
-    imb = tables.imbalance(spark, d)
-    by_day = distinct_by_day(tables.read_table(spark, d, "imbalance_prices").select(*tables.IMBALANCE_COLUMNS))
-    return imb, by_day, tables.day_ahead(spark, d)
+def _load(spark, d, start, end):
+    by_day = distinct_by_day(tables.within(tables.read_table(spark, d, "imbalance_prices"), start, end).select(*tables.IMBALANCE_COLUMNS))
+    return by_day, tables.day_ahead(spark, d, start, end)
 
 
-def market_commentary_job(spark, tables_dir):
-    _, by_day, dam = _load(spark, tables_dir)
+def market_commentary_job(spark, tables_dir, start: date | None = None, end: date | None = None):
+    by_day, dam = _load(spark, tables_dir, start, end)
     return market_commentary(by_day, dam)
 
 
 def period_chart_notes_job(spark, tables_dir, start: date | None = None, end: date | None = None):
-    _, by_day, dam = _load(spark, tables_dir)
+    by_day, dam = _load(spark, tables_dir, start, end)
     days = buckets.range_days(start or HISTORY_START, end or HISTORY_END)
-    return period_chart_notes(tables.within(by_day, start, end), tables.within(dam, start, end), days)
+    return period_chart_notes(by_day, dam, days)
 
 
-def budget_guidance_job(spark, tables_dir):
-    _, by_day, dam = _load(spark, tables_dir)
+def budget_guidance_job(spark, tables_dir, start: date | None = None, end: date | None = None):
+    by_day, dam = _load(spark, tables_dir, start, end)
     return budget_guidance(by_day, dam)

@@ -1,4 +1,7 @@
-"""Jobs over the imbalance price table (and day-ahead where they compare the two)."""
+"""Jobs over the imbalance price table (and day-ahead where they compare the two).
+
+Jobs with ``start`` and ``end`` cover the trade dates between them; a side left out is open.
+"""
 
 from __future__ import annotations
 
@@ -16,92 +19,91 @@ from powerlens.plans.defaults import HISTORY_END, HISTORY_START
 from powerlens.sources import tables
 
 
-def _imb(spark, d):
-    return tables.imbalance(spark, d)
+def _imb(spark, d, start, end):
+    return tables.imbalance(spark, d, start, end)
 
 
-def _imb_days(spark, d):
-    return distinct_by_day(tables.read_table(spark, d, "imbalance_prices").select(*tables.IMBALANCE_COLUMNS))
+def _imb_days(spark, d, start, end):
+    return distinct_by_day(tables.within(tables.read_table(spark, d, "imbalance_prices"), start, end).select(*tables.IMBALANCE_COLUMNS))
 
 
 def scan_imbalance(spark: SparkSession, tables_dir: str, start: date = HISTORY_START, end: date = HISTORY_END) -> DataFrame:
     """Distinct imbalance rows whose trade date lies in [start, end]; the filter reaches the Parquet scan."""
-    raw = tables.read_table(spark, tables_dir, "imbalance_prices")
-    return raw.where(F.col("trade_date").between(F.lit(start), F.lit(end))).select(*tables.IMBALANCE_COLUMNS).distinct()
+    return tables.imbalance(spark, tables_dir, start, end)
 
 
-def label_system_state(spark, tables_dir):
-    return imb_ops.label_system_state(_imb(spark, tables_dir))
+def label_system_state(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return imb_ops.label_system_state(_imb(spark, tables_dir, start, end))
 
 
-def split_price_by_regime(spark, tables_dir):
-    return imb_ops.split_price_by_regime(_imb(spark, tables_dir))
+def split_price_by_regime(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return imb_ops.split_price_by_regime(_imb(spark, tables_dir, start, end))
 
 
-def period_price_stats(spark, tables_dir):
-    return imb_ops.period_price_stats(_imb(spark, tables_dir))
+def period_price_stats(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return imb_ops.period_price_stats(_imb(spark, tables_dir, start, end))
 
 
-def trailing_24h_stats(spark, tables_dir):
-    return imb_ops.trailing_24h_stats(_imb(spark, tables_dir))
+def trailing_24h_stats(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return imb_ops.trailing_24h_stats(_imb(spark, tables_dir, start, end))
 
 
-def regime_exposure(spark, tables_dir):
-    return imb_ops.regime_exposure(_imb(spark, tables_dir))
+def regime_exposure(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return imb_ops.regime_exposure(_imb(spark, tables_dir, start, end))
 
 
-def price_spike(spark, tables_dir):
-    return imb_ops.price_spike(_imb(spark, tables_dir))
+def price_spike(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return imb_ops.price_spike(_imb(spark, tables_dir, start, end))
 
 
-def latest_snapshot(spark, tables_dir):
-    return imb_ops.latest_snapshot(_imb(spark, tables_dir), tables.day_ahead(spark, tables_dir))
+def latest_snapshot(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return imb_ops.latest_snapshot(_imb(spark, tables_dir, start, end), tables.day_ahead(spark, tables_dir, start, end))
 
 
-def latest_readings(spark, tables_dir, n: int = 96):
-    return imb_ops.latest_readings(_imb(spark, tables_dir), n)
+def latest_readings(spark, tables_dir, n: int = 96, start: date | None = None, end: date | None = None):
+    return imb_ops.latest_readings(_imb(spark, tables_dir, start, end), n)
 
 
-def feed_availability(spark, tables_dir):
+def feed_availability(spark, tables_dir, start: date | None = None, end: date | None = None):
     keys = [
         tables.read_table(spark, tables_dir, name).select(*SERIES)
         for name in ("imbalance_prices", "dam_prices", "report_files", "grid_files")
     ]
     series = keys[0].unionByName(keys[1]).unionByName(keys[2]).unionByName(keys[3])
-    return imb_ops.feed_availability(series, _imb(spark, tables_dir), tables.day_ahead(spark, tables_dir))
+    return imb_ops.feed_availability(series, _imb(spark, tables_dir, start, end), tables.day_ahead(spark, tables_dir, start, end))
 
 
-def count_sign_flips(spark, tables_dir):
-    return flips.count_sign_flips(_imb_days(spark, tables_dir))
+def count_sign_flips(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return flips.count_sign_flips(_imb_days(spark, tables_dir, start, end))
 
 
-def flip_rate(spark, tables_dir):
-    return flips.flip_rate(_imb_days(spark, tables_dir))
+def flip_rate(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return flips.flip_rate(_imb_days(spark, tables_dir, start, end))
 
 
-def rate_flip_days(spark, tables_dir):
-    return flips.rate_flip_days(flips.count_sign_flips(_imb_days(spark, tables_dir)))
+def rate_flip_days(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return flips.rate_flip_days(flips.count_sign_flips(_imb_days(spark, tables_dir, start, end)))
 
 
-def daily_summary(spark, tables_dir):
+def daily_summary(spark, tables_dir, start: date | None = None, end: date | None = None):
     """Flagship: per series and UTC day, price level and range, flips, short share and basis."""
-    return daily.daily_summary(_imb_days(spark, tables_dir), tables.day_ahead(spark, tables_dir))
+    return daily.daily_summary(_imb_days(spark, tables_dir, start, end), tables.day_ahead(spark, tables_dir, start, end))
 
 
-def daily_hourly_trace(spark, tables_dir):
-    return daily.daily_hourly_trace(_imb_days(spark, tables_dir))
+def daily_hourly_trace(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return daily.daily_hourly_trace(_imb_days(spark, tables_dir, start, end))
 
 
-def daily_basis(spark, tables_dir):
-    return daily.daily_basis(_imb(spark, tables_dir), tables.day_ahead(spark, tables_dir))
+def daily_basis(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return daily.daily_basis(_imb(spark, tables_dir, start, end), tables.day_ahead(spark, tables_dir, start, end))
 
 
-def period_basis(spark, tables_dir):
-    return daily.period_basis(_imb(spark, tables_dir), tables.day_ahead(spark, tables_dir))
+def period_basis(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return daily.period_basis(_imb(spark, tables_dir, start, end), tables.day_ahead(spark, tables_dir, start, end))
 
 
-def capture_rates(spark, tables_dir):
-    return daily.capture_rates(_imb(spark, tables_dir), tables.day_ahead(spark, tables_dir))
+def capture_rates(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return daily.capture_rates(_imb(spark, tables_dir, start, end), tables.day_ahead(spark, tables_dir, start, end))
 
 
 def _days(start, end):
@@ -109,47 +111,47 @@ def _days(start, end):
 
 
 def resample_imbalance(spark, tables_dir, start: date | None = None, end: date | None = None):
-    return buckets.resample_imbalance(tables.within(_imb(spark, tables_dir), start, end), _days(start, end))
+    return buckets.resample_imbalance(_imb(spark, tables_dir, start, end), _days(start, end))
 
 
 def short_share_by_bucket(spark, tables_dir, start: date | None = None, end: date | None = None):
-    return buckets.short_share_by_bucket(tables.within(_imb(spark, tables_dir), start, end), _days(start, end))
+    return buckets.short_share_by_bucket(_imb(spark, tables_dir, start, end), _days(start, end))
 
 
 def price_envelope(spark, tables_dir, start: date | None = None, end: date | None = None):
-    return buckets.price_envelope(tables.within(_imb(spark, tables_dir), start, end), _days(start, end))
+    return buckets.price_envelope(_imb(spark, tables_dir, start, end), _days(start, end))
 
 
 def rolling_volatility(spark, tables_dir, start: date | None = None, end: date | None = None):
     days = _days(start, end)
-    return buckets.rolling_volatility(buckets.price_envelope(tables.within(_imb(spark, tables_dir), start, end), days), days)
+    return buckets.rolling_volatility(buckets.price_envelope(_imb(spark, tables_dir, start, end), days), days)
 
 
 def volatility_shift(spark, tables_dir, start: date | None = None, end: date | None = None):
     days = _days(start, end)
-    env = buckets.price_envelope(tables.within(_imb(spark, tables_dir), start, end), days)
+    env = buckets.price_envelope(_imb(spark, tables_dir, start, end), days)
     return buckets.volatility_shift(buckets.rolling_volatility(env, days))
 
 
 def half_period_trend(spark, tables_dir, start: date | None = None, end: date | None = None):
     from powerlens.operators.day_ahead import daily_price_range
 
-    i = buckets.imbalance_trend(tables.within(_imb(spark, tables_dir), start, end), _days(start, end)).withColumn("feed", F.lit("imbalance"))
-    d = buckets.day_ahead_trend(daily_price_range(tables.within(tables.day_ahead(spark, tables_dir), start, end))).withColumn("feed", F.lit("day_ahead"))
+    i = buckets.imbalance_trend(_imb(spark, tables_dir, start, end), _days(start, end)).withColumn("feed", F.lit("imbalance"))
+    d = buckets.day_ahead_trend(daily_price_range(tables.day_ahead(spark, tables_dir, start, end))).withColumn("feed", F.lit("day_ahead"))
     cols = [*SERIES, "feed", "n_buckets", "first_mean", "second_mean", "trend_pct", "direction"]
     return i.select(*cols).unionByName(d.select(*cols))
 
 
 def price_overlay(spark, tables_dir, start: date | None = None, end: date | None = None):
-    return buckets.price_overlay(tables.within(_imb(spark, tables_dir), start, end), tables.within(tables.day_ahead(spark, tables_dir), start, end), _days(start, end))
+    return buckets.price_overlay(_imb(spark, tables_dir, start, end), tables.day_ahead(spark, tables_dir, start, end), _days(start, end))
 
 
 def price_overlay_monitor(spark, tables_dir, start: date | None = None, end: date | None = None):
-    return weekly.price_overlay_monitor(tables.within(tables.imbalance(spark, tables_dir), start, end), tables.within(tables.day_ahead(spark, tables_dir), start, end))
+    return weekly.price_overlay_monitor(tables.imbalance(spark, tables_dir, start, end), tables.day_ahead(spark, tables_dir, start, end))
 
 
 def weekly_market_report(spark, tables_dir, start: date | None = None, end: date | None = None):
-    return weekly.weekly_market_report(tables.within(_imb_days(spark, tables_dir), start, end), tables.within(tables.day_ahead(spark, tables_dir), start, end))
+    return weekly.weekly_market_report(_imb_days(spark, tables_dir, start, end), tables.day_ahead(spark, tables_dir, start, end))
 
 
 def volume_weighted_capture(spark, tables_dir):
@@ -157,5 +159,5 @@ def volume_weighted_capture(spark, tables_dir):
     return capture.volume_weighted_capture(positions, tables.imbalance(spark, tables_dir), tables.day_ahead(spark, tables_dir))
 
 
-def find_price_gaps(spark, tables_dir):
-    return gaps.find_price_gaps(tag_feeds(tables.read_table(spark, tables_dir, "imbalance_prices"), tables.read_table(spark, tables_dir, "dam_prices")))
+def find_price_gaps(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return gaps.find_price_gaps(tag_feeds(*(tables.within(tables.read_table(spark, tables_dir, name), start, end) for name in ("imbalance_prices", "dam_prices"))))

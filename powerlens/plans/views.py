@@ -8,6 +8,8 @@ per-day flip count, which shares the same de-duplicated input.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,15 +103,15 @@ def commercial_report(imb_by_day: DataFrame, dam: DataFrame) -> DataFrame:
     )
 
 
-def _inputs(spark, d):
-    imb = distinct_by_day(tables.read_table(spark, d, "imbalance_prices").select(*tables.IMBALANCE_COLUMNS))
-    return imb, tables.day_ahead(spark, d)
+def _inputs(spark, d, start, end):
+    imb = distinct_by_day(tables.within(tables.read_table(spark, d, "imbalance_prices"), start, end).select(*tables.IMBALANCE_COLUMNS))
+    return imb, tables.day_ahead(spark, d, start, end)
 
 
-def monitor_report_job(spark, tables_dir):
-    return monitor_report(*_inputs(spark, tables_dir))
+def monitor_report_job(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return monitor_report(*_inputs(spark, tables_dir, start, end))
 
 
-def commercial_report_job(spark, tables_dir):
-    return commercial_report(*_inputs(spark, tables_dir))
+def commercial_report_job(spark, tables_dir, start: date | None = None, end: date | None = None):
+    return commercial_report(*_inputs(spark, tables_dir, start, end))
 

@@ -32,16 +32,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def imbalance(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct imbalance rows: an exact repeated row counts once."""
-    return read_table(spark, folder, "imbalance_prices").select(*IMBALANCE_COLUMNS).distinct()
-
-
-def day_ahead(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct day-ahead rows: an exact repeated row counts once."""
-    return read_table(spark, folder, "dam_prices").select(*DAY_AHEAD_COLUMNS).distinct()
-
-
 def within(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
     """Rows whose trade date lies in [start, end]; a side left out is open."""
     if start is not None:
@@ -49,3 +39,15 @@ def within(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
     if end is not None:
         rows = rows.where(F.col("trade_date") <= F.lit(end))
     return rows
+
+
+def imbalance(spark: SparkSession, folder: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Distinct imbalance rows of the trade dates from ``start`` to ``end``: an exact repeated row counts once."""
+    return within(read_table(spark, folder, "imbalance_prices"), start, end).select(*IMBALANCE_COLUMNS).distinct()
+
+
+def day_ahead(spark: SparkSession, folder: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Distinct day-ahead rows of the trade dates from ``start`` to ``end``: an exact repeated row counts once."""
+    return within(read_table(spark, folder, "dam_prices"), start, end).select(*DAY_AHEAD_COLUMNS).distinct()
+
+
