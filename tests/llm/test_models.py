@@ -116,21 +116,38 @@ def test_audit_finds_damaged_records(spark):
     assert fixity.audit_replicas(records, records.limit(0)).where("status = 'missing'").count() == 2501
 
 
-def test_schedule_stays_within_one_block():
-    for weights in ({"a": 5, "b": 3, "c": 1}, {"a": 1}, {str(i): 1 + i * i for i in range(23)}):
-        shares = mixing.whole_shares(weights, 200)
-        assert sum(shares.values()) == 200
-        slots = mixing.schedule(shares)
-        assert sorted(t for s in slots.values() for t in s) == list(range(200))
-        for s, own in slots.items():
-            for t in range(200):
-                assert abs(sum(x <= t for x in own) - (t + 1) * shares[s] / 200) < 1
+def flow(groups, slot):
+    """Blocks that one member of each group should have had after ``slot`` slots."""
+    low, high = 0.0, max(blocks / weight for blocks, weight, _ in groups)
+    for _ in range(100):
+        middle = (low + high) / 2
+        short = sum(m * min(n, w * middle) for n, w, m in groups) < slot
+        low, high = (middle, high) if short else (low, middle)
+    return [min(n, w * high) for n, w, _ in groups]
+
+
+@pytest.mark.parametrize("groups", [
+    [(6000, 2.0, 1), (3500, 1.0, 1)],
+    [(9000, 0.9, 1), (3, 0.1 / 400, 400)],
+    [(50, 5.0, 1), (90, 3.0, 2), (7, 1.0, 3), (40, 0.1, 1)],
+    [(1 + i * 7 % 40, 1.0 + i * i, 1 + i % 3) for i in range(23)],
+    [(5, 1.0, 1)],
+])
+def test_schedule_stays_within_one_block(groups):
+    had = [[0] * m for _, _, m in groups]
+    for slot, (g, turn) in enumerate(mixing.schedule(groups), 1):
+        block, member = divmod(turn, groups[g][2])
+        assert had[g][member] == block
+        had[g][member] += 1
+        if slot % 7 == 0 or slot < 500:
+            assert all(abs(n - target) < 1 + 1e-6 for own, target in zip(had, flow(groups, slot)) for n in own)
+    assert had == [[n] * m for n, _, m in groups]
 
 
 def test_every_row_is_mixed_once(spark):
     rows = [(i, "big" if i % 3 else f"s{i % 4}", i) for i in range(900)] + [(None, None, 1), (5, "big", 2), (5, "big", 2)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, position int")
-    got = mixing.mix_sources(docs, {"big": 1.0, "s0": 2.0, "s1": 1.0, "s2": 1.0}, block_rows=4, cycle=50).orderBy("position").collect()
+    got = mixing.mix_sources(docs, {"big": 1.0, "s0": 2.0, "s1": 1.0, "s2": 1.0}, block_rows=4).orderBy("position").collect()
     assert len(got) == len(rows) and len({r["position"] for r in got}) == len(rows)
     early = [r["stream"] for r in got[:160]]
     assert abs(early.count("s0") - 2 * early.count("big")) <= 8
