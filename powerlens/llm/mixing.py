@@ -90,21 +90,19 @@ def _numbered(rows: DataFrame, group: list[str], mixed: Column, last: str, slice
     return placed.withColumn("_number", F.col("_start") + F.col("_place") - 1).drop("_slice", "_start", "_place")
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 16, max_streams: int = 500) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 16) -> DataFrame:
     """``docs`` (doc_id, source, ...) with stream, slot and position, the place of each row in the mix.
 
     Reading by ``position`` gives the sources in their target ``weights`` (default:
     the square root of their sizes, which lifts small sources), one block of
     ``block_rows`` rows a slot. Within a source, rows are shuffled by a hash of doc_id.
-    Sources that ``weights`` leaves out, and those beyond the ``max_streams`` largest,
-    share one stream, the empty name, which also holds rows without a source; its
+    Every source with a weight is a stream of its own. Sources that ``weights`` leaves
+    out share one stream, the empty name, which also holds rows without a source; its
     default weight is the smallest given one. Each row is returned once. Columns named
     stream, slot or position are replaced.
     """
     docs = docs.drop("stream", "slot", "position")
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
-    largest = [r["s"] for r in docs.groupBy(source.alias("s")).count().orderBy(F.desc("count"), "s").limit(max_streams).collect()]
-    source = F.when(source.isin(largest), source).otherwise("")
     if weights is None:
         placed, weight = docs.withColumn("stream", source), F.sqrt(F.count("*"))
     else:

@@ -144,6 +144,18 @@ def test_schedule_stays_within_one_block(groups):
     assert had == [[n] * m for n, _, m in groups]
 
 
+def test_each_of_many_sources_keeps_its_weight(spark):
+    rows = [(i, "big") for i in range(5400)] + [(10_000 + i, f"host{i % 600}") for i in range(1200)]
+    weights = {"big": 0.9} | {f"host{i}": 0.1 / 450 if i < 300 else 0.05 / 450 for i in range(600)}
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), weights, block_rows=1).orderBy("position").collect()
+    assert [r["position"] for r in got] == list(range(len(rows))) and all(r["stream"] == r["source"] for r in got)
+    seen = dict.fromkeys(weights, 0)
+    for n, r in enumerate(got[:6000], 1):
+        seen[r["source"]] += 1
+        if n % 500 == 0:
+            assert all(abs(seen[s] - n * w) < 1 + 1e-6 for s, w in weights.items())
+
+
 def test_every_row_is_mixed_once(spark):
     rows = [(i, "big" if i % 3 else f"s{i % 4}", i) for i in range(900)] + [(None, None, 1), (5, "big", 2), (5, "big", 2)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, position int")
