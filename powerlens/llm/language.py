@@ -101,7 +101,8 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 1500, entries_
 
     About ``docs_per_language`` documents of each language are read, chosen by a
     hash of their id, and the ``entries_per_kind`` most frequent words and n-grams
-    of each length are kept for each language. Rows without a language are left out.
+    of each length are kept for each language. An entry kept for one language keeps
+    its counts in all of them. Rows without a language are left out.
     """
     known = labelled.where("lang is not null")
     sizes = known.groupBy("lang").count()
@@ -110,7 +111,8 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 1500, entries_
     counted = sample.mapInArrow(_count, "lang string, kind int, entry string, n long").groupBy("lang", "kind", "entry").agg(F.sum("n").alias("n"))
     group = Window.partitionBy("lang", "kind")
     ranked = counted.withColumn("total", F.sum("n").over(group)).withColumn("place", F.row_number().over(group.orderBy(F.desc("n"), "entry")))
-    rows = ranked.where(F.col("place") <= entries_per_kind).select("lang", "kind", "entry", "n", "total").toArrow().to_pydict()
+    best = ranked.withColumn("best", F.min("place").over(Window.partitionBy("kind", "entry")))
+    rows = best.where(F.col("best") <= entries_per_kind).select("lang", "kind", "entry", "n", "total").toArrow().to_pydict()
     totals = dict(zip(zip(rows["lang"], rows["kind"]), rows["total"]))
     return Model(list(zip(rows["lang"], rows["kind"], rows["entry"], rows["n"])), totals)
 

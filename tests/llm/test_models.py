@@ -75,6 +75,14 @@ def test_no_labelled_language(spark):
     assert language.identify_languages(spark.createDataFrame([(1, "word")], "doc_id long, text string"), model).first()["lang_pred"] == "und"
 
 
+def test_entry_kept_for_one_language_counts_in_all(spark):
+    """The languages are made up for the test."""
+    rows = [(1, "aa", "shared shared shared other"), (2, "bb", "most most most most shared shared")]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"), entries_per_kind=1)
+    assert "other" not in model.entries
+    assert np.exp(model.logs[model.entries["shared"]]) == pytest.approx([3.5 / 5, 2.5 / 7])
+
+
 def test_toxicity_learns_terms_and_stems(spark):
     """The texts and their insulting terms are made up for the test."""
     rnd = random.Random(6)
