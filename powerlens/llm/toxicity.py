@@ -8,8 +8,8 @@ how the voters depend on each other, and gives each sampled document a posterior
 label. A linear classifier over the terms is trained on those posteriors and
 scores every text in full.
 
-Fitting uses a bounded sample of labelled documents and keeps a bounded number of
-terms, so the model can be sent to every task.
+Fitting uses a bounded sample of labelled documents and every term that is typical
+of the toxic ones there, so the model can be sent to every task.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that stand for all forms of a stem.
 STEMS = (4, 5, 6)
 MINED_VOTERS = 8
+#: The mined voters share this many of the strongest terms; the classifier uses all terms.
+VOTER_TERMS = 1000
 
 
 def terms_of(text: str | None) -> set[str]:
@@ -73,15 +76,19 @@ def posterior_labels(votes: np.ndarray, start: np.ndarray, weights: np.ndarray,
     return p
 
 
-def fit_linear(x: np.ndarray, p: np.ndarray, weights: np.ndarray, steps: int = 400, penalty: float = 2e-4) -> np.ndarray:
-    """Logistic regression on soft labels by accelerated gradient steps; the last weight is the intercept."""
-    x = np.concatenate([x, np.ones((len(x), 1), np.float32)], 1)
-    w = ahead = np.zeros(x.shape[1], np.float32)
-    share = (weights / weights.sum()).astype(np.float32)
-    rate = 4.0 / max(1.0, float((share * (x * x).sum(1)).sum()))
+def fit_linear(row: np.ndarray, term: np.ndarray, terms: int, p: np.ndarray, weights: np.ndarray, steps: int = 400, penalty: float = 2e-4) -> np.ndarray:
+    """Logistic regression on soft labels by accelerated gradient steps; the last weight is the intercept.
+
+    Document ``row[i]`` has the term ``term[i]``, one of ``terms``.
+    """
+    w = ahead = np.zeros(terms + 1)
+    share = weights / weights.sum()
+    rate = 4.0 / max(1.0, float((share * (np.bincount(row, minlength=len(p)) + 1)).sum()))
     for i in range(steps):
-        slope = x.T @ (share * (1 / (1 + np.exp(-x @ ahead)) - p)) + penalty * np.append(ahead[:-1], 0)
-        new = (ahead - rate * slope).astype(np.float32)
+        total = np.bincount(row, ahead[term], len(p)) + ahead[-1]
+        error = share * (1 / (1 + np.exp(-total)) - p)
+        slope = np.append(np.bincount(term, error[row], terms) + penalty * ahead[:-1], error.sum())
+        new = ahead - rate * slope
         ahead, w = new + (i / (i + 3)) * (new - w), new
     return w
 
@@ -102,12 +109,13 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, docs_per_class: int = 8000, max_terms: int = 1000) -> Model:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, docs_per_class: int = 8000) -> Model:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
     About ``docs_per_class`` labelled documents of each class are read, chosen by a
-    hash of their id; ``max_terms`` terms are kept. Null labels are left out. With no
-    toxic or no clean example the model gives every text the share of toxic labels.
+    hash of their id; every term that at least four toxic ones hold, and that is far
+    more common there, is kept. Null labels are left out. With no toxic or no clean
+    example the model gives every text the share of toxic labels.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -120,9 +128,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, docs_per_class: int = 800
     counted = sample.mapInArrow(_count_terms, "term string, toxic int, n long").groupBy("term").agg(F.sum(F.expr("if(toxic = 1, n, 0)")).alias("on"), F.sum(F.expr("if(toxic = 0, n, 0)")).alias("off"))
     taken = {c: n * rates[c] for c, n in sizes.items()}
     lift = F.log((F.col("on") + 0.5) / taken[1]) - F.log((F.col("off") + 0.5) / taken[0])
-    found = counted.where("on >= 4").withColumn("lift", lift).where("lift > 1.5").orderBy(F.desc(F.col("on") * F.col("lift")), "term").limit(max_terms)
-    terms = sorted({r["term"] for r in found.collect()} | INSULT_NOUNS | INSULT_ADJECTIVES)
-    rank = {r["term"]: i for i, r in enumerate(found.collect())}
+    found = counted.where("on >= 4").withColumn("lift", lift).where("lift > 1.5").orderBy(F.desc(F.col("on") * F.col("lift")), "term")
+    mined = [r["term"] for r in found.select("term").collect()]
+    terms = sorted({*mined} | INSULT_NOUNS | INSULT_ADJECTIVES)
     index = {t: i for i, t in enumerate(terms)}
 
     def examples(batches):
@@ -130,19 +138,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, docs_per_class: int = 800
             rows = [(toxic, [index[t] for t in terms_of(text) if t in index], style_votes(text)) for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.list_(pa.int32())), pa.array([r[2] for r in rows], pa.list_(pa.int32()))], ["toxic", "terms", "style"])
 
-    rows = sample.mapInArrow(examples, "toxic int, terms array<int>, style array<int>").toArrow().to_pydict()
-    x = np.zeros((len(rows["toxic"]), len(terms)), np.float32)
-    for i, at in enumerate(rows["terms"]):
-        x[i, at] = 1
-    label = np.array(rows["toxic"], float)
+    rows = sample.mapInArrow(examples, "toxic int, terms array<int>, style array<int>").toArrow()
+    label = rows["toxic"].to_numpy().astype(float)
+    row = np.repeat(np.arange(len(label)), pc.list_value_length(rows["terms"]).to_numpy())
+    term = pc.list_flatten(rows["terms"]).to_numpy()
     if not 0 < label.sum() < len(label):
         return Model([], np.zeros(0), np.log(sizes[1] / sizes[0]))
     groups = [[index[t] for t in INSULT_NOUNS], [index[t] for t in INSULT_ADJECTIVES]]
-    groups += [[index[t] for t, r in rank.items() if r % MINED_VOTERS == v] for v in range(MINED_VOTERS)]
-    votes = np.stack([x[:, g].max(1, initial=0) for g in groups] + list(np.array(rows["style"], float).T) + [label], 1)
+    groups += [[index[t] for t in mined[v:VOTER_TERMS:MINED_VOTERS]] for v in range(MINED_VOTERS)]
+    style = np.array(rows["style"].to_pylist(), float)
+    votes = np.stack([np.bincount(row, np.isin(term, g), len(label)) > 0 for g in groups] + [*style.T, label], 1).astype(float)
     weights = np.where(label == 1, 1 / rates[1], 1 / rates[0])
     posterior = posterior_labels(votes, 0.05 + 0.9 * label, weights)
-    w = fit_linear(x, posterior, weights)
+    w = fit_linear(row, term, len(terms), posterior, weights)
     return Model(terms, w[:-1], w[-1])
 
 

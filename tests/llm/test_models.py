@@ -83,6 +83,15 @@ def test_entry_kept_for_one_language_counts_in_all(spark):
     assert np.exp(model.logs[model.entries["shared"]]) == pytest.approx([3.5 / 5, 2.5 / 7])
 
 
+def test_toxicity_knows_every_frequent_term(spark):
+    """The insults are made up for the test: 700 words of different beginnings, each in six toxic texts."""
+    insult = lambda i: "".join("bcdfghjklm"[int(d)] for d in f"{i % 700:03}") + "zorgg"
+    rows = [(i, f"you {insult(i)} there" if i < 4200 else f"you are there {i}", int(i < 4200)) for i in range(8400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(table, table)
+    assert all(model.score(f"you {insult(i)} there") > 0.5 for i in range(700)) and model.score("you are there") < 0.5
+
+
 def test_toxicity_learns_terms_and_stems(spark):
     """The texts and their insulting terms are made up for the test."""
     rnd = random.Random(6)
