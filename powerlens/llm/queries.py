@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerlens.llm import contamination, interpolation, language, lines, mixing, neighbours, repeats, simhash, toxicity
+from powerlens.llm import contamination, interpolation, language, lines, mixing, neighbours, repeats, secrets, simhash, toxicity, whitening
 from powerlens.sources.tables import read_table
 
 
@@ -85,3 +85,25 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixing_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document in a mix of the sources by the square root of their sizes."""
     return mixing.mix_sources(read_table(spark, tables_dir, "documents").select("doc_id", "source"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding on the 32 strongest components of all of them, at equal variance."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    shares = [float(e / model.total_variance) for e in model.eigenvalues] if model else []
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n if model else 0).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("i")).alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets of every document: how many each rule finds, a digest of their places, and all places."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.learn_strings(secrets.labelled_strings(docs)))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    ruled = F.filter("spans", lambda s: s["kind"] != secrets.RANDOM)
+    return found.select("doc_id", *map(count, secrets.KINDS[:3]), F.sha2(listed(ruled).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), count(secrets.RANDOM))
