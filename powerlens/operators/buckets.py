@@ -100,8 +100,10 @@ def resample_imbalance(imb: DataFrame, days: int) -> DataFrame:
 
 
 def short_share_by_bucket(imb: DataFrame, days: int) -> DataFrame:
-    """Fraction of each resampled bucket's intervals with the system short."""
+    """Fraction of the intervals with the system short, for the rows of ``resample_imbalance``."""
     grain = resample_grain(days)
+    if grain == "raw":
+        return imb.select(*SERIES, F.col("start_time").alias("bucket_start"), F.when(F.col("niv") < 0, 1.0).otherwise(0.0).alias("short_share"))
     out = with_spine(_bucket_stats(imb, grain), grain, {})
     return out.select(*SERIES, "bucket_start", safe_div(F.col("n_short"), F.col("n_rows")).alias("short_share"))
 

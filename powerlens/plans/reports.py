@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,17 @@ from powerlens import SERIES
 from powerlens.operators.daily import daily_summary
 from powerlens.operators.prep import distinct_by_day
 from powerlens.plans.defaults import AS_OF, BACKFILL_END, BACKFILL_START, HISTORY_END, HISTORY_START
+from powerlens.published import Version, among, changed_dates, publish, read_version, version_of
 from powerlens.session import checkpoint_root, new_work_path
 from powerlens.sinks import csv as csv_sink
-from powerlens.sinks.tables import merge_batch, overlay_merged
+from powerlens.sinks.tables import merge_batch, publish_merged
 from powerlens.sources import day_ahead_api, reports, tables
 
 DAILY_SUMMARY_SCHEMA = (
     "market string, zone string, day date, mean_price double, peak_price double, low_price double, "
     "mean_niv double, flips bigint, pct_short double, dam_mean double, basis double"
 )
+DAILY_SUMMARY = [column.split()[0] for column in DAILY_SUMMARY_SCHEMA.split(", ")]
 IMBALANCE_SCHEMA = (
     "market string, zone string, trade_date date, start_time timestamp, end_time timestamp, price double, niv double"
 )
@@ -62,20 +65,75 @@ def load_day_ahead_responses(spark, tables_dir, output_path: str | None = None):
     return spark.read.schema(rows.schema).parquet(out).select(*tables.DAY_AHEAD_COLUMNS)
 
 
+def store_landed_reports(spark, tables_dir, output_path: str | None = None):
+    """Add landed downloads to a table stored by the day in their name; return its downloads per series, feed and day.
+
+    The daily loads then read the reports of their days instead of every body. Only new
+    downloads are added, so landing the same ones again changes nothing.
+    """
+    target = tables.table_path(output_path or new_work_path(spark, "landed-reports"), "report_files")
+    landed = reports.by_report_date(_files(spark, tables_dir))
+    known = version_of(spark, target)
+    if known:
+        landed = landed.join(read_version(spark, known).select("doc_id"), "doc_id", "left_anti").select(*known.layout.names)
+    dates = {r["report_date"] for r in landed.select("report_date").distinct().collect()}
+    kept = [read_version(spark, known).where(among("report_date", dates))] if known else []
+    rows = landed.unionByName(kept[0]) if kept else landed
+    stored = read_version(spark, publish(spark, target, target, rows, dates, "report_date", ["kind", *SERIES, "name"]))
+    return stored.groupBy(*SERIES, "kind", "report_date").agg(
+        F.count("*").alias("n_files"), F.count_if(reports.accepted(stored)).cast("bigint").alias("n_accepted"), F.countDistinct("name").alias("n_reports"),
+    )
+
+
 def nightly_market_update(spark, tables_dir, as_of: date = AS_OF, output_path: str | None = None):
     """Refresh both price tables from the landed reports and bring the daily summary up to date.
 
-    The tables and ``daily_summary`` are published as a new folder, which then serves as
-    the next ``tables_dir``; the tables read from stay as they are.
+    ``tables_dir`` holds the landed reports. The tables are published under ``output_path``;
+    a later run with the same path goes on from there, and the first one from the tables in
+    ``tables_dir``. Only days that a run touches are written or summarised again.
     """
     out = output_path or new_work_path(spark, "market-update")
-    refreshed = {"imbalance_prices": daily_refresh_imbalance(spark, tables_dir, as_of), "dam_prices": daily_refresh_day_ahead(spark, tables_dir, as_of)}
-    for name, table in refreshed.items():
-        table.write.parquet(tables.table_path(out, name))
-    imb = distinct_by_day(tables.read_table(spark, out, "imbalance_prices"))
-    summary = daily_summary(imb, tables.day_ahead(spark, out))
-    summary.write.parquet(tables.table_path(out, "daily_summary"))
-    return spark.read.schema(DAILY_SUMMARY_SCHEMA).parquet(tables.table_path(out, "daily_summary"))
+    daily_refresh_imbalance(spark, tables_dir, as_of, out)
+    daily_refresh_day_ahead(spark, tables_dir, as_of, out)
+    return read_version(spark, refresh_summary(spark, out)).select(*DAILY_SUMMARY)
+
+
+def refresh_summary(spark: SparkSession, folder: str) -> Version:
+    """Bring ``daily_summary`` in ``folder`` in line with the price tables published there.
+
+    The summary notes which versions of the tables it was made from, so a run that broke off
+    in between is made good by the next one.
+    """
+    path = tables.table_path(folder, "daily_summary")
+    names = {"imbalance_prices": tables.IMBALANCE_COLUMNS, "dam_prices": tables.DAY_AHEAD_COLUMNS}
+    now = {name: version_of(spark, tables.table_path(folder, name)) for name in names}
+    stored = version_of(spark, path)
+    seen = json.loads(stored.note) if stored else {}
+    days: set[date] | None = set()
+    for name, version in now.items():
+        before = version_of(spark, tables.table_path(folder, name), seen[name]) if name in seen else None
+        dates = changed_dates(before, version)
+        if dates is None:
+            days = None
+            break
+        rows = [read_version(spark, v).where(among("trade_date", dates)).select(F.to_date("start_time").alias("day")) for v in (before, version)]
+        days |= {r["day"] for r in rows[0].union(rows[1]).distinct().collect()} if dates else set()
+    imb, dam = (read_version(spark, now[name]).select(*columns) for name, columns in names.items())
+    if days is not None:
+        imb, dam = (on_days(t, days) for t in (imb, dam))
+    summary = daily_summary(distinct_by_day(imb), dam.distinct())
+    if days is None:
+        summary = summary.checkpoint(eager=True)
+        days = {r["day"] for r in summary.select("day").distinct().collect()}
+    return publish(spark, path, path, summary, days, "day", SERIES, json.dumps({name: version.number for name, version in now.items()}))
+
+
+def on_days(rows: DataFrame, days: set[date]) -> DataFrame:
+    """Rows that start on one of ``days`` (UTC), with a range of times that reaches the scan."""
+    if not days:
+        return rows.limit(0)
+    low, high = (F.lit(d).cast("timestamp") for d in (min(days), max(days) + timedelta(days=1)))
+    return rows.where((F.col("start_time") >= low) & (F.col("start_time") < high) & F.to_date("start_time").isin(sorted(days)))
 
 
 def due_report_flags(files: DataFrame, kind: str) -> DataFrame:
@@ -124,16 +182,18 @@ def ingest_day_ahead_reports(spark, tables_dir, output_path: str | None = None):
     return rows.select(*SERIES, "trade_date", "start_time", "end_time", "price", "doc_id")
 
 
-def _merged_table(spark, tables_dir, name, batch, start, end, columns):
-    """The stored table after the merge, writing only the trade_date partitions that change."""
-    stored = tables.read_table(spark, tables_dir, name).select(*columns)
-    return overlay_merged(spark, stored, batch, start, end, new_work_path(spark, f"{name}-changed"))
+def _published_after(spark, tables_dir, name, batch, start, end, columns, output_path):
+    """Merge ``batch`` into a price table and publish it under ``output_path``, going on from what is published there."""
+    out = tables.table_path(output_path or new_work_path(spark, f"{name}-refreshed"), name)
+    source = out if version_of(spark, out) else tables.table_path(tables_dir, name)
+    stored = tables.read_path(spark, source).select(*columns)
+    return read_version(spark, publish_merged(spark, source, out, stored, batch, start, end)).select(*columns)
 
 
-def replace_date_range(spark: SparkSession, tables_dir: str, start: date = BACKFILL_START, end: date = BACKFILL_END) -> DataFrame:
-    """Backfill: replace [start, end] of the imbalance table with every landed report's rows."""
+def replace_date_range(spark: SparkSession, tables_dir: str, start: date = BACKFILL_START, end: date = BACKFILL_END, output_path: str | None = None) -> DataFrame:
+    """Backfill: replace [start, end] of the imbalance table with every landed report's rows and publish it."""
     batch = reports.ingest_imbalance_reports(_files(spark, tables_dir)).drop("doc_id")
-    return _merged_table(spark, tables_dir, "imbalance_prices", batch, start, end, tables.IMBALANCE_COLUMNS)
+    return _published_after(spark, tables_dir, "imbalance_prices", batch, start, end, tables.IMBALANCE_COLUMNS, output_path)
 
 
 def refresh_window(as_of: date) -> tuple[date, date]:
@@ -141,29 +201,26 @@ def refresh_window(as_of: date) -> tuple[date, date]:
     return as_of - timedelta(days=2), as_of - timedelta(days=1)
 
 
-def daily_refresh_imbalance(spark, tables_dir, as_of: date = AS_OF):
+def daily_refresh_imbalance(spark, tables_dir, as_of: date = AS_OF, output_path: str | None = None):
     """Daily load of the imbalance table for the two trade dates before ``as_of``.
 
     Only reports stamped with a window day are parsed.
     """
     start, end = refresh_window(as_of)
-    files = _files(spark, tables_dir)
-    stamped = files.where(reports.name_stamp_date(F.col("name")).between(F.lit(start), F.lit(end)))
+    stamped = reports.stamped_between(_files(spark, tables_dir), start, end)
     batch = reports.ingest_imbalance_reports(stamped).drop("doc_id")
-    return _merged_table(spark, tables_dir, "imbalance_prices", batch, start, end, tables.IMBALANCE_COLUMNS)
+    return _published_after(spark, tables_dir, "imbalance_prices", batch, start, end, tables.IMBALANCE_COLUMNS, output_path)
 
 
-def daily_refresh_day_ahead(spark, tables_dir, as_of: date = AS_OF):
+def daily_refresh_day_ahead(spark, tables_dir, as_of: date = AS_OF, output_path: str | None = None):
     """Daily load of the day-ahead table for the two auction days before ``as_of``.
 
     Day-ahead files are stamped with the delivery day, the day after the auction.
     """
     start, end = refresh_window(as_of)
-    files = _files(spark, tables_dir)
-    stamp = reports.name_stamp_date(F.col("name"))
-    stamped = files.where(stamp.between(F.lit(start + timedelta(days=1)), F.lit(end + timedelta(days=1))))
+    stamped = reports.stamped_between(_files(spark, tables_dir), start + timedelta(days=1), end + timedelta(days=1))
     batch = reports.ingest_day_ahead_reports(stamped).drop("doc_id")
-    return _merged_table(spark, tables_dir, "dam_prices", batch, start, end, tables.DAY_AHEAD_COLUMNS)
+    return _published_after(spark, tables_dir, "dam_prices", batch, start, end, tables.DAY_AHEAD_COLUMNS, output_path)
 
 
 def merged_imbalance_view(spark, tables_dir, start: date = BACKFILL_START, end: date = BACKFILL_END) -> DataFrame:

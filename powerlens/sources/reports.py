@@ -201,3 +201,16 @@ def quarantined(files: DataFrame, kind: str) -> DataFrame:
 def name_stamp_date(name: Column) -> Column:
     """The yyyyMMdd date stamped in a report file name."""
     return F.try_to_timestamp(F.regexp_extract(name, r"_(\d{8})(\d{4})?\.xml$", 1), F.lit("yyyyMMdd")).cast("date")
+
+
+def by_report_date(files: DataFrame) -> DataFrame:
+    """``files`` with ``report_date``, the day stamped in the name, or the day of the download for other names."""
+    return files.withColumn("report_date", F.coalesce(name_stamp_date(F.col("name")), F.to_date("fetched_at")))
+
+
+def stamped_between(files: DataFrame, start: date, end: date) -> DataFrame:
+    """Files stamped with a day from ``start`` to ``end``. A table stored by ``report_date`` is read for these days only."""
+    wanted = name_stamp_date(F.col("name")).between(F.lit(start), F.lit(end))
+    if "report_date" in files.columns:
+        wanted &= F.col("report_date").between(F.lit(start), F.lit(end))
+    return files.where(wanted)

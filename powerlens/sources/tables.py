@@ -1,6 +1,7 @@
 """Readers for the stored tables.
 
-Each table is a Parquet dataset ``<folder>/<name>.parquet``. The loaded price
+Each table is a Parquet dataset ``<folder>/<name>.parquet``, or one published under that name (see
+``powerlens.published``). The loaded price
 tables may hold exact repeated rows from re-runs; ``imbalance`` and
 ``day_ahead`` return them once, which every analytic expects.
 """
@@ -12,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from powerlens.published import read_version, version_of
 from powerlens.session import prepare
 
 IMBALANCE_COLUMNS = ["market", "zone", "trade_date", "start_time", "end_time", "price", "niv"]
@@ -28,8 +30,14 @@ def stream_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_path(spark, table_path(folder, name))
+
+
+def read_path(spark: SparkSession, path: str) -> DataFrame:
+    """The table stored at ``path``, in its newest version if it has been published there."""
     prepare(spark)
-    return spark.read.parquet(table_path(folder, name))
+    version = version_of(spark, path)
+    return read_version(spark, version) if version else spark.read.parquet(path)
 
 
 def within(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:

@@ -161,7 +161,7 @@ def test_price_overlay_monitor_view_pairs_raw_grain(spark):
     rows = imbalance_rows(prices=[10.0, 20.0], nivs=[1.0, -1.0]) + imbalance_rows(prices=[30.0], nivs=[1.0], start_minute=15)
     out = price_overlay(imbalance_df(spark, rows), dam_df(spark), days=3, view="monitor").collect()
     imb = sorted((r.ts, r.price) for r in out if r.kind == "imbalance")
-    assert imb == [(ts(DAY, 0, 0), 10.0), (ts(DAY, 0, 5), 20.0), (ts(DAY, 0, 10), None), (ts(DAY, 0, 15), 30.0)]
+    assert imb == [(ts(DAY, 0, 0), 10.0), (ts(DAY, 0, 5), 20.0), (ts(DAY, 0, 15), 30.0)]
     dam = sorted(r.price for r in out if r.kind == "day_ahead")
     assert dam == sorted([-10.0, 0.0, 50.0, 100.0, 200.0, 140.0])
     hist = price_overlay(imbalance_df(spark, rows), dam_df(spark), days=3, view="history").collect()

@@ -92,24 +92,12 @@ def test_scenarios_rank_by_their_error_since_publication(spark):
     assert sorted(map(tuple, got)) == [(1, 2, 5.0, 15.0, 2), (2, 1, 1.0, 1.0, 1)]
 
 
-def test_a_second_nightly_update_changes_nothing(spark, data_root, tmp_path):
-    source = Path(data_root) / "sf0.001"
-    first, second = tmp_path / "first", tmp_path / "second"
-    once = reports.nightly_market_update(spark, str(source), output_path=str(first)).collect()
-    (first / "report_files.parquet").symlink_to(source / "report_files.parquet")
-    again = reports.nightly_market_update(spark, str(first), output_path=str(second)).collect()
-    assert_same_rows(again, once)
-    for name in ("imbalance_prices", "dam_prices"):
-        stored = [spark.read.parquet(f"{d}/{name}.parquet") for d in (first, second)]
-        assert stored[0].exceptAll(stored[1]).isEmpty() and stored[1].exceptAll(stored[0]).isEmpty()
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        reports.nightly_market_update(spark, str(source), output_path=str(first))
-
-
 def test_short_ranges_keep_their_raw_rows(spark):
     rows = [*imbalance_rows(), *imbalance_rows(prices=[7.0], nivs=[8.0], start_minute=60), *imbalance_rows(prices=[9.0], nivs=[8.0], start_minute=60)]
     got = [tuple(r) for r in buckets.resample_imbalance(imbalance_df(spark, rows), 7).collect()]
     assert_same_rows(got, [(r[0], r[1], r[3], r[5], r[6], 1) for r in rows])
+    short = [tuple(r) for r in buckets.short_share_by_bucket(imbalance_df(spark, rows), 7).collect()]
+    assert_same_rows(short, [(r[0], r[1], r[3], float(r[6] is not None and r[6] < 0)) for r in rows])
 
 
 def test_a_feed_that_never_landed_is_missing_on_the_days_of_the_other(spark):

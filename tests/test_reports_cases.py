@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from powerlens.sinks import csv as csv_sink
-from powerlens.sinks.tables import merge_batch, overlay_merged
+from powerlens.sinks.tables import merge_batch
 from powerlens.sources import day_ahead_api, reports
 from tests.cases import imbalance_df, imbalance_rows
 
@@ -118,19 +118,6 @@ def test_merge_laws(spark):
     assert rows_of(merge_batch(stored, batch.limit(0), day1, day2)) == rows_of(stored)
 
 
-def test_overlay_writes_only_changed_partitions(spark):
-    day1, day2 = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
-    root = tempfile.mkdtemp(prefix="merge-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
-    stored = imbalance_df(spark, imbalance_rows(day=day1) + imbalance_rows(day=day2))
-    batch = imbalance_df(spark, imbalance_rows(day=day1, prices=[1.0], nivs=[1.0]))
-    after = overlay_merged(spark, stored, batch, day1, day1, f"{root}/changed")
-    written = sorted(d for d in os.listdir(f"{root}/changed") if d.startswith("trade_date="))
-    assert written == [f"trade_date={day1}"]
-    assert after.where(F.col("trade_date") == day1).count() == 1 and after.count() == 8
-    again = overlay_merged(spark, after, batch, day1, day1, f"{root}/changed-again")
-    assert rows_of(again) == rows_of(after)
-
-
 def test_csv_round_trip_keeps_awkward_names(spark):
     # Invented names with commas, quotes, padding and non-ASCII letters.
     names = ["plain", "comma, inside", 'quote "here"', "  padded  ", "Zürich Ελλάδα", None]
