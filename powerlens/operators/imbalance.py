@@ -34,14 +34,20 @@ def cv_of(sd, mean):
     return F.when(mean > 0, safe_div(sd, mean)).otherwise(F.lit(0.0))
 
 
-def _latest_key(*cols):
+def latest_key(*cols):
     """Sort key for 'latest row': later time, then higher values with nulls last."""
     parts = [F.col("start_time")]
     for c in cols:
-        parts += [F.col(c).isNotNull(), F.col(c)]
+        parts += [F.col(c).isNotNull().alias(f"has_{c}"), F.col(c)]
     return F.struct(*parts)
 
 
+def spike_key():
+    """Sort key for 'highest price': smaller is higher, then earlier, then the lower net imbalance with nulls last."""
+    price, niv = F.col("price"), F.col("niv")
+    return F.when(price.isNotNull(), F.struct((-price).alias("below"), F.col("start_time"), niv.isNull().alias("no_niv"), niv))
+
+
 def imbalance_profile(imb: DataFrame) -> DataFrame:
     """Every per-series imbalance aggregate the period metrics need, in one pass.
 
@@ -52,7 +58,6 @@ def imbalance_profile(imb: DataFrame) -> DataFrame:
     """
     price, niv = F.col("price"), F.col("niv")
     short, long_, unknown = niv < 0, niv >= 0, niv.isNull()
-    spike_order = F.when(price.isNotNull(), F.struct(-price, F.col("start_time"), niv.isNull(), niv))
     return imb.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("n_all"),
         F.count(price).alias("n_prices"),
@@ -65,8 +70,8 @@ def imbalance_profile(imb: DataFrame) -> DataFrame:
         F.avg(F.when(short, price)).alias("short_mean"),
         F.avg(F.when(long_, price)).alias("long_mean"),
         F.avg(F.when(long_ | unknown, price)).alias("long_or_null_mean"),
-        F.min_by(F.struct("price", "start_time", "niv"), spike_order).alias("spike"),
-        F.max_by(F.struct("start_time", "price", "niv"), _latest_key("price", "niv")).alias("latest"),
+        F.min_by(F.struct("price", "start_time", "niv"), spike_key()).alias("spike"),
+        F.max_by(F.struct("start_time", "price", "niv"), latest_key("price", "niv")).alias("latest"),
         F.percentile(price, [0.1, 0.25, 0.5, 0.75, 0.9]).alias("pcts"),
     )
 
@@ -163,7 +168,7 @@ def price_spike(imb: DataFrame) -> DataFrame:
 
 def day_ahead_latest(dam: DataFrame) -> DataFrame:
     return dam.groupBy(*SERIES).agg(
-        F.max_by(F.struct("start_time", "price"), _latest_key("price")).alias("d")
+        F.max_by(F.struct("start_time", "price"), latest_key("price")).alias("d")
     )
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from powerlens import SERIES
-from powerlens.operators import buckets, distributions, flips
-from powerlens.operators.imbalance import cv_of
+from powerlens.operators import buckets, distributions
+from powerlens.operators.day_profile import day_profile, period_profile
+from powerlens.operators.imbalance import cv_of, imbalance_profile
 from powerlens.operators.prep import distinct_by_day
 from powerlens.plans.views import feeds_side_by_side
 from powerlens.session import checkpoint_root
@@ -41,10 +42,9 @@ def market_commentary(imb_by_day: DataFrame, dam: DataFrame) -> DataFrame:
         "pct_short": F.try_divide(F.col("n_short") * 100.0, F.col("n_niv")),
         "cv": cv_of(F.col("sd_price"), mean),
         "ratio": F.when(mean > 0, F.col("spike.price") / mean).otherwise(F.lit(1.0)),
-        "imb_mean": mean,
+        "imb_mean": mean, "flips_per_day": F.col("flips_per_day"),
     }
-    j = feeds_side_by_side(imb_by_day, dam, imb_cols, {"dam_mean": F.col("mean")})
-    j = j.join(flips.flip_rate(imb_by_day).select(*SERIES, "flips_per_day"), list(SERIES), "full")
+    j = feeds_side_by_side(period_profile(day_profile(imb_by_day)), dam, imb_cols, {"dam_mean": F.col("mean")})
     has_prices = F.coalesce(F.col("n_prices"), F.lit(0)) > 0
     pct_short, cv, ratio, fpd = F.col("pct_short"), F.col("cv"), F.col("ratio"), F.col("flips_per_day")
     b = F.col("imb_mean") - F.col("dam_mean")
@@ -67,7 +67,7 @@ def period_chart_notes(imb: DataFrame, dam: DataFrame, days: int) -> DataFrame:
     """
     mean = F.col("mean_price")
     imb_cols = {"n_all": F.col("n_all"), "cv_pct": cv_of(F.col("sd_price"), mean) * 100.0, "imb_mean": mean}
-    j = feeds_side_by_side(imb, dam, imb_cols, {"dam_mean": F.col("mean")}).where(F.col("n_all").isNotNull())
+    j = feeds_side_by_side(imbalance_profile(imb), dam, imb_cols, {"dam_mean": F.col("mean")}).where(F.col("n_all").isNotNull())
     spark = imb.sparkSession
     checkpoint_root(spark)
     cells = buckets.hourly_cells(imb).checkpoint(eager=True)
@@ -113,7 +113,7 @@ def budget_guidance(imb: DataFrame, dam: DataFrame) -> DataFrame:
         "pct_short": F.try_divide(F.col("n_short") * 100.0, F.col("n_all")),
         "short_mean": F.col("short_mean"), "long_mean": F.col("long_or_null_mean"), "mean_price": F.col("mean_price"),
     }
-    j = feeds_side_by_side(imb, dam, imb_cols, {"dam_mean": F.col("mean")}).where(F.col("pct_short").isNotNull())
+    j = feeds_side_by_side(imbalance_profile(imb), dam, imb_cols, {"dam_mean": F.col("mean")}).where(F.col("pct_short").isNotNull())
     b = F.col("mean_price") - F.col("dam_mean")
     return j.select(
         *SERIES,

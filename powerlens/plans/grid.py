@@ -15,19 +15,32 @@ from powerlens.operators import grid as ops
 from powerlens.operators.distributions import tag_feeds
 from powerlens.session import new_work_path
 from powerlens.sources import tables
+from powerlens.sources.grid_feeds import feed_layout, grid_records
 from powerlens.sources.grid_feeds import grid_feed_coverage as coverage
 from powerlens.sources.grid_feeds import parse_grid_feeds as parse
 
 
-def parse_grid_feeds(spark, tables_dir, start: date | None = None, end: date | None = None):
-    """Readings of the days from ``start`` to ``end``; downloads of other days are not parsed."""
-    files = tables.read_table(spark, tables_dir, "grid_files")
-    day, wanted = F.to_date("ts"), F.lit(True)
+def _covering(files: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """Downloads whose window reaches into the days from ``start`` to ``end``."""
+    if start is not None:
+        files = files.where(F.col("date_to").isNull() | (F.col("date_to") >= F.lit(start)))
+    if end is not None:
+        files = files.where(F.col("date_from").isNull() | (F.col("date_from") <= F.lit(end)))
+    return files
+
+
+def _on_days(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
     if start is not None:
-        files, wanted = files.where(F.col("date_to").isNull() | (F.col("date_to") >= F.lit(start))), wanted & (day >= F.lit(start))
+        rows = rows.where(F.to_date("ts") >= F.lit(start))
     if end is not None:
-        files, wanted = files.where(F.col("date_from").isNull() | (F.col("date_from") <= F.lit(end))), wanted & (day <= F.lit(end))
-    return parse(files, tables.read_table(spark, tables_dir, "feed_columns")).where(wanted)
+        rows = rows.where(F.to_date("ts") <= F.lit(end))
+    return rows
+
+
+def parse_grid_feeds(spark, tables_dir, start: date | None = None, end: date | None = None):
+    """Readings of the days from ``start`` to ``end``; downloads of other days are not parsed."""
+    files = _covering(tables.read_table(spark, tables_dir, "grid_files"), start, end)
+    return _on_days(parse(files, tables.read_table(spark, tables_dir, "feed_columns")), start, end)
 
 
 def align_grid_feeds(spark, tables_dir, start: date | None = None, end: date | None = None):
@@ -35,7 +48,9 @@ def align_grid_feeds(spark, tables_dir, start: date | None = None, end: date | N
 
 
 def grid_hourly(spark, tables_dir, start: date | None = None, end: date | None = None):
-    return ops.hourly_from_readings(parse_grid_feeds(spark, tables_dir, start, end))
+    files = _covering(tables.read_table(spark, tables_dir, "grid_files"), start, end)
+    layout = feed_layout(tables.read_table(spark, tables_dir, "feed_columns"))
+    return ops.hourly_from_records(_on_days(grid_records(files, layout), start, end), layout)
 
 
 def derive_carbon_intensity(spark, tables_dir, start: date | None = None, end: date | None = None):
@@ -78,7 +93,7 @@ def grid_mix_daily(spark: SparkSession, tables_dir: str, output_path: str | None
     Missing feeds and unreadable downloads become null columns; they never fail the job.
     """
     out = output_path or new_work_path(spark, "grid_mix_daily")
-    mix = ops.grid_mix_daily(parse_grid_feeds(spark, tables_dir, start, end))
+    mix = ops.grid_mix_daily(grid_hourly(spark, tables_dir, start, end))
     mix.write.partitionBy("market").parquet(out)
     stored = spark.read.schema(mix.schema).parquet(out)
     return stored.select(

@@ -1,9 +1,9 @@
 """One-row-per-series views that combine the period metrics of each dashboard tab.
 
 Each view reads the imbalance feed through one de-duplicated, day-partitioned
-input, computes one profile aggregate per feed, projects it once into a wide
-row per series, and full-joins the two feeds. The only other pass is the
-per-day flip count, which shares the same de-duplicated input.
+input, computes one profile per feed, projects it once into a wide row per series, and
+full-joins the two feeds. Profiles are merged from day profiles, but for views that
+need exact percentiles of all prices.
 """
 
 from __future__ import annotations
@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from powerlens import SERIES
 from powerlens.functions import safe_div, state_of
-from powerlens.operators import day_ahead, flips, imbalance as imb_ops
+from powerlens.operators import day_ahead, imbalance as imb_ops
+from powerlens.operators.day_profile import day_profile, period_profile
 from powerlens.operators.imbalance import cv_of
 from powerlens.operators.prep import distinct_by_day
 from powerlens.sources import tables
 
 
-def feeds_side_by_side(imb_by_day: DataFrame, dam: DataFrame, imb_cols: dict, dam_cols: dict) -> DataFrame:
-    """Full join of one projection of each feed's profile on the series keys."""
-    ip = imb_ops.imbalance_profile(imb_by_day)
+def feeds_side_by_side(ip: DataFrame, dam: DataFrame, imb_cols: dict, dam_cols: dict) -> DataFrame:
+    """Full join of one projection of each feed's profile on the series keys; ``ip`` is the imbalance profile."""
     dp = day_ahead.day_ahead_profile(dam)
     i = ip.select(*SERIES, *[c.alias(k) for k, c in imb_cols.items()])
     d = dp.select(*SERIES, *[c.alias(k) for k, c in dam_cols.items()])
@@ -47,16 +47,11 @@ def monitor_report(imb_by_day: DataFrame, dam: DataFrame) -> DataFrame:
         "cv": cv_of(F.col("sd_price"), mean),
         "pct_short": safe_div(F.col("n_short") * 100.0, F.col("n_all")),
         "short_mean": F.col("short_mean"), "long_mean": F.col("long_mean"),
-        "spike_price": F.col("spike.price"), "spike_time": F.col("spike.start_time"),
+        "spike_price": F.col("spike.price"), "spike_time": F.col("spike.start_time"), "flips_per_day": F.col("flips_per_day"),
         "spike_ratio": F.when(F.col("n_prices") > 0, F.when(mean > 0, F.col("spike.price") / mean).otherwise(F.lit(1.0))),
     }
     dam_cols = {"dam_price": F.col("latest.price"), "dam_mean": F.col("mean"), "dam_rows": F.col("n_rows")}
-    j = feeds_side_by_side(imb_by_day, dam, imb_cols, dam_cols)
-    rate = flips.flip_rate(imb_by_day).select(*SERIES, "flips_per_day")
-    # The flip rate covers only imbalance series, which are all in j, so a full join adds no rows.
-    # Unlike a left join it infers no extra null filter on this branch's scan, so the de-duplication
-    # exchange of both imbalance branches stays identical and Spark reuses it.
-    out = j.join(rate, list(SERIES), "full")
+    out = feeds_side_by_side(period_profile(day_profile(imb_by_day)), dam, imb_cols, dam_cols)
     has_imb = F.col("n_rows").isNotNull()
     return out.select(
         *SERIES, "imb_time", "imb_price", "imb_niv",
@@ -86,7 +81,7 @@ def commercial_report(imb_by_day: DataFrame, dam: DataFrame) -> DataFrame:
             (F.col("peak_mean") / F.col("offpeak_mean") - 1) * 100.0,
         ),
     }
-    j = feeds_side_by_side(imb_by_day, dam, imb_cols, dam_cols)
+    j = feeds_side_by_side(imb_ops.imbalance_profile(imb_by_day), dam, imb_cols, dam_cols)
     dm = F.col("dam_mean")
 
     def rate(c):

@@ -1,8 +1,10 @@
-"""Grid operator CSV downloads parsed into long readings.
+"""Grid operator CSV downloads parsed into typed records and long readings.
 
 Each download is one row holding a whole CSV body; lines are exploded inside
-that row's task, so parsing scales with the number of documents. Value columns
-are named by position from the small, fixed ``feed_columns`` table.
+that row's task, so parsing scales with the number of documents. A line becomes
+one record with its time and up to as many values as its feed has columns; their
+names come from the small, fixed ``feed_columns`` table, which is read when the
+plan is built.
 """
 
 from __future__ import annotations
@@ -24,38 +26,51 @@ def readable_grid_files(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_grid_feeds(files: DataFrame, feed_columns: DataFrame) -> DataFrame:
-    """One reading per document, timestamp and metric.
+def feed_layout(feed_columns: DataFrame) -> dict[str, dict[int, str]]:
+    """The metric at each position of each feed."""
+    layout: dict[str, dict[int, str]] = {}
+    for r in feed_columns.where("feed is not null and position > 0 and metric is not null").select("feed", "position", "metric").distinct().collect():
+        layout.setdefault(r["feed"], {})[r["position"]] = r["metric"]
+    return layout
+
+
+def _known_positions(layout: dict[str, dict[int, str]]) -> list[int]:
+    return sorted({p for positions in layout.values() for p in positions})
+
+
+def grid_records(files: DataFrame, layout: dict[str, dict[int, str]]) -> DataFrame:
+    """One typed record per CSV line: document, series, feed, ``ts`` and a column ``v<position>`` for each known position.
 
     The first line is the header; REGION columns are skipped and the remaining
     value columns take positions 1, 2, ... in order. Lines whose time does not
     parse are dropped; a cell of '-', empty or non-numeric text reads as null.
+    Feeds that ``layout`` does not know give no records.
     """
-    docs = readable_grid_files(files).select(
-        "doc_id", "market", "zone", "feed",
-        F.split(F.col("body"), r"\r?\n").alias("lines"),
+    positions = _known_positions(layout)
+    docs = readable_grid_files(files).where(F.col("feed").isin(list(layout))).select(
+        "doc_id", *SERIES, "feed", F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"),
     )
     header = F.split(F.col("lines")[0], ",")
-    value_cols = F.filter(
-        F.sequence(F.lit(1), F.greatest(F.size(header) - 1, F.lit(1))),
-        lambda j: (j < F.size(header)) & (F.upper(F.trim(F.get(header, j))) != "REGION"),
-    )
-    docs = docs.withColumn("value_cols", value_cols)
-    lines = docs.select(
-        "doc_id", "market", "zone", "feed", "value_cols",
-        F.posexplode("lines").alias("ln", "line"),
-    ).where(F.col("ln") > 0)
-    cells = F.split(F.col("line"), ",")
-    lines = lines.select(
-        "doc_id", "market", "zone", "feed", "value_cols", cells.alias("cells"),
-        F.try_to_timestamp(F.trim(cells[0]), F.lit(GRID_TIME_FORMAT)).alias("ts"),
-    ).where(F.col("ts").isNotNull())
-    fc = F.broadcast(feed_columns.select("feed", "position", "metric").distinct())
-    j = lines.join(fc, "feed")
-    cell = F.get(F.col("cells"), F.get(F.col("value_cols"), F.col("position") - 1))
-    return j.where(F.get(F.col("value_cols"), F.col("position") - 1).isNotNull()).select(
-        "doc_id", "market", "zone", "feed", "ts", "metric", num(cell).alias("value")
-    )
+    value_cols = F.filter(F.sequence(F.lit(0), F.size(header) - 1), lambda j: (j > 0) & (F.upper(F.trim(F.get(header, j))) != "REGION"))
+    docs = docs.withColumn("at", value_cols).select("*", *(F.get("at", F.lit(p - 1)).alias(f"at{p}") for p in positions)).drop("at")
+    lines = docs.select("*", F.explode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line")).drop("lines")
+    cells = lines.withColumn("cells", F.split("line", ","))
+    time = F.try_to_timestamp(F.trim(F.col("cells")[0]), F.lit(GRID_TIME_FORMAT))
+    values = [F.get("cells", F.col(f"at{p}")).alias(f"v{p}") for p in positions]
+    typed = cells.select("doc_id", *SERIES, "feed", time.alias("ts"), *(f"at{p}" for p in positions), *values).where(F.col("ts").isNotNull())
+    return typed.select("doc_id", *SERIES, "feed", "ts", *(F.col(f"at{p}").isNotNull().alias(f"has{p}") for p in positions), *(num(f"v{p}").alias(f"v{p}") for p in positions))
+
+
+def parse_grid_feeds(files: DataFrame, feed_columns: DataFrame) -> DataFrame:
+    """One reading per document, timestamp and metric (see ``grid_records``)."""
+    layout = feed_layout(feed_columns)
+    reading = lambda p, metric: F.when(F.col(f"has{p}"), F.struct(F.lit(metric).alias("metric"), F.col(f"v{p}").alias("value")))
+    none = F.array().cast("array<struct<metric:string,value:double>>")
+    readings = none
+    for feed, positions in layout.items():
+        readings = F.when(F.col("feed") == feed, F.array(*(reading(p, m) for p, m in positions.items()))).otherwise(readings)
+    rows = grid_records(files, layout).select("doc_id", *SERIES, "feed", "ts", F.explode(readings).alias("r"))
+    return rows.where("r is not null").select("doc_id", *SERIES, "feed", "ts", "r.metric", "r.value")
 
 
 def grid_feed_coverage(files: DataFrame, feed_columns: DataFrame) -> DataFrame:
