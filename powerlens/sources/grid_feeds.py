@@ -42,9 +42,9 @@ def grid_records(files: DataFrame, layout: dict[str, dict[int, str]]) -> DataFra
     """One typed record per CSV line: document, series, feed, ``ts`` and a column ``v<position>`` for each known position.
 
     The first line is the header; REGION columns are skipped and the remaining
-    value columns take positions 1, 2, ... in order. Lines whose time does not
-    parse are dropped; a cell of '-', empty or non-numeric text reads as null.
-    Feeds that ``layout`` does not know give no records.
+    value columns take positions 1, 2, ... in order, and ``has<position>`` tells which
+    there are. ``ts`` is null where the time does not parse; a cell of '-', empty or
+    non-numeric text reads as null. Feeds that ``layout`` does not know give no records.
     """
     positions = _known_positions(layout)
     docs = readable_grid_files(files).where(F.col("feed").isin(list(layout))).select(
@@ -57,7 +57,7 @@ def grid_records(files: DataFrame, layout: dict[str, dict[int, str]]) -> DataFra
     cells = lines.withColumn("cells", F.split("line", ","))
     time = F.try_to_timestamp(F.trim(F.col("cells")[0]), F.lit(GRID_TIME_FORMAT))
     values = [F.get("cells", F.col(f"at{p}")).alias(f"v{p}") for p in positions]
-    typed = cells.select("doc_id", *SERIES, "feed", time.alias("ts"), *(f"at{p}" for p in positions), *values).where(F.col("ts").isNotNull())
+    typed = cells.select("doc_id", *SERIES, "feed", time.alias("ts"), *(f"at{p}" for p in positions), *values)
     return typed.select("doc_id", *SERIES, "feed", "ts", *(F.col(f"at{p}").isNotNull().alias(f"has{p}") for p in positions), *(num(f"v{p}").alias(f"v{p}") for p in positions))
 
 
@@ -69,7 +69,7 @@ def parse_grid_feeds(files: DataFrame, feed_columns: DataFrame) -> DataFrame:
     readings = none
     for feed, positions in layout.items():
         readings = F.when(F.col("feed") == feed, F.array(*(reading(p, m) for p, m in positions.items()))).otherwise(readings)
-    rows = grid_records(files, layout).select("doc_id", *SERIES, "feed", "ts", F.explode(readings).alias("r"))
+    rows = grid_records(files, layout).where("ts is not null").select("doc_id", *SERIES, "feed", "ts", F.explode(readings).alias("r"))
     return rows.where("r is not null").select("doc_id", *SERIES, "feed", "ts", "r.metric", "r.value")
 
 
