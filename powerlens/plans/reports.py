@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powerlens import SERIES
-from powerlens.operators.daily import daily_summary
+from powerlens.operators.daily import DAILY_SUMMARY, DAILY_SUMMARY_SCHEMA, daily_summary
 from powerlens.operators.prep import distinct_by_day
 from powerlens.plans.defaults import AS_OF, BACKFILL_END, BACKFILL_START, HISTORY_END, HISTORY_START
 from powerlens.published import Version, among, changed_dates, publish, read_version, version_of
@@ -18,11 +18,6 @@ from powerlens.sinks import csv as csv_sink
 from powerlens.sinks.tables import merge_batch, publish_merged
 from powerlens.sources import day_ahead_api, reports, tables
 
-DAILY_SUMMARY_SCHEMA = (
-    "market string, zone string, day date, mean_price double, peak_price double, low_price double, "
-    "mean_niv double, flips bigint, pct_short double, dam_mean double, basis double"
-)
-DAILY_SUMMARY = [column.split()[0] for column in DAILY_SUMMARY_SCHEMA.split(", ")]
 IMBALANCE_SCHEMA = (
     "market string, zone string, trade_date date, start_time timestamp, end_time timestamp, price double, niv double"
 )

@@ -1,6 +1,6 @@
 """Restartable streams over landed reports and loaded price rows.
 
-Both streams use ``foreachBatch`` with append-only logs keyed by batch id. A
-batch replayed after a failure appends its rows again, the read keeps one
-copy of each, and the current view is resolved when read.
+Both streams use ``foreachBatch``. A batch replayed after a failure changes nothing: the
+reports' logs repeat its rows, of which the read keeps one copy, and the summary's
+tables hold them already.
 """

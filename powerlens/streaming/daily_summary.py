@@ -1,12 +1,11 @@
 """The daily imbalance summary maintained over a stream of loaded rows.
 
-Each micro-batch appends its rows to a log partitioned by day and batch, then
-recomputes the summary of only the (series, day) keys it touched from all of
-their logged rows, so late rows revise old days. Exact repeated rows count
-once in the summary, so a replayed batch, which appends its rows again, cannot
-double count. The logs are only ever appended. The current summary is the
-latest version of each key; a batch replayed after a failure repeats a
-version, of which the read keeps one row per key.
+The rows received so far and the summary are published tables split by day. Each
+micro-batch adds its rows to the days that they belong to, where exact copies
+count once, and summarises these days again, so late rows revise old days. A batch
+reads and writes only the days it touches, however long the history is, and a day
+stays one set of files however many batches add to it. A batch replayed after a
+failure finds its rows there already.
 """
 
 from __future__ import annotations
@@ -15,31 +14,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powerlens import SERIES
-from powerlens.operators.daily import daily_summary
-from powerlens.operators.prep import distinct_by_day
-from powerlens.session import new_work_path, prepare
+from powerlens.operators.daily import DAILY_SUMMARY, DAILY_SUMMARY_SCHEMA, daily_summary
+from powerlens.operators.prep import with_day
+from powerlens.published import among, publish, read_version, version_of
+from powerlens.session import checkpoint_root, new_work_path, prepare
 from powerlens.sources import tables
 from powerlens.sources.schemas import IMBALANCE_PRICES
 
-KEY = [*SERIES, "day"]
-
 
 def process_batch(batch: DataFrame, batch_id: int, dam: DataFrame, out: str) -> None:
     spark = batch.sparkSession
-    rows = batch.select(*tables.IMBALANCE_COLUMNS).withColumn("day", F.to_date("start_time")).withColumn("batch_id", F.lit(batch_id))
-    rows.write.mode("append").partitionBy("day", "batch_id").parquet(f"{out}/rows")
-    touched = rows.select(*KEY).distinct()
-    logged = spark.read.parquet(f"{out}/rows").join(touched, KEY, "left_semi").select(*tables.IMBALANCE_COLUMNS)
-    summary = daily_summary(distinct_by_day(logged), dam).withColumn("version", F.lit(batch_id))
-    summary.write.mode("append").parquet(f"{out}/summary/batch_id={batch_id}")
+    log, summary = (tables.table_path(out, name) for name in ("received_rows", "daily_summary"))
+    checkpoint_root(spark)
+    rows = with_day(batch.select(*tables.IMBALANCE_COLUMNS)).distinct().checkpoint(eager=True)
+    days = {r["day"] for r in rows.select("day").distinct().collect()}
+    if not days:
+        return
+    known = version_of(spark, log)
+    if known:
+        rows = rows.unionByName(read_version(spark, known).where(among("day", days))).distinct()
+    received = read_version(spark, publish(spark, log, log, rows, days, "day", [*SERIES, "start_time"]))
+    publish(spark, summary, summary, daily_summary(received.where(among("day", days)), dam), days, "day", SERIES)
 
 
 def current_summary(spark: SparkSession, out: str) -> DataFrame:
-    s = spark.read.parquet(f"{out}/summary").dropDuplicates([*KEY, "version"])
-    latest = s.groupBy(*KEY).agg(F.max("version").alias("version"))
-    return s.join(latest, [*KEY, "version"]).select(
-        *KEY, "mean_price", "peak_price", "low_price", "mean_niv", "flips", "pct_short", "dam_mean", "basis"
-    )
+    version = version_of(spark, tables.table_path(out, "daily_summary"))
+    return read_version(spark, version).select(*DAILY_SUMMARY) if version else spark.createDataFrame([], DAILY_SUMMARY_SCHEMA)
 
 
 def start(spark: SparkSession, source_dir: str, dam: DataFrame, out: str, checkpoint: str, schema,

@@ -91,3 +91,25 @@ def test_replayed_batches_count_once(spark, data_root):
         report_ingest.process_batch(twice, 0, f"{out}/reports")
     got, want = report_ingest.current_rows(spark, f"{out}/reports"), reports.ingest_imbalance_reports(twice)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "replayed reports")
+
+
+def test_summary_of_an_empty_stream_has_no_rows(spark, data_root, tmp_path):
+    src = f"{data_root}/sf0.001"
+    for name in ("imbalance_prices", "dam_prices"):
+        tables.read_table(spark, src, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert summary_stream.stream_daily_summary_job(spark, str(tmp_path)).collect() == []
+
+
+def test_a_batch_touches_only_its_days_and_may_be_replayed(spark, data_root, tmp_path):
+    src = f"{data_root}/sf0.001"
+    imb, dam = tables.read_table(spark, src, "imbalance_prices").select(*tables.IMBALANCE_COLUMNS), tables.day_ahead(spark, src)
+    late = F.pmod(F.xxhash64(*tables.IMBALANCE_COLUMNS), F.lit(10)) == 0
+    out, first_days = str(tmp_path), F.col("trade_date") < F.date_add(F.lit(imb.agg(F.min("trade_date")).first()[0]), 5)
+    summary_stream.process_batch(imb.where(~late), 0, dam, out)
+    written = lambda: {p for p in tmp_path.rglob("*.parquet") if "day=" in str(p)}
+    before = written()
+    for batch in (1, 1, 2):
+        summary_stream.process_batch(imb.where(late & first_days), batch, dam.limit(0) if batch == 1 else dam, out)
+    assert len({p.parent.name for p in written() - before}) <= 7
+    want = daily_summary(distinct_by_day(imb.where(~late | first_days)), dam)
+    assert_same_rows(summary_stream.current_summary(spark, out).collect(), want.collect())
