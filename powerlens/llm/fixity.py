@@ -1,10 +1,11 @@
 """Fixity audit of replicated record archives with hash trees.
 
-Records are hashed and grouped by fixed ranges of their byte offset; ranges of
-ranges form a tree for each archive. Two replicas are compared from the roots
-down, following only branches whose hashes differ, so finding damage costs a
-few joins on small tables however large the archives are. Offsets fix the
-ranges, so a missing record changes one path of its tree and no other.
+Records are hashed and grouped by ranges of their byte offset in the primary
+copy; ranges of ranges form a tree for each archive. Two replicas are compared from
+the roots down, following only branches whose hashes differ, so finding damage costs a
+few joins on small tables however large the archives are. A replica's records fall into
+the primary's ranges by their position, so a lost, added or shortened record changes one
+path of the tree and no other.
 """
 
 from __future__ import annotations
@@ -51,17 +52,29 @@ def index_records(records: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def place_records(primary: DataFrame, replica: DataFrame) -> DataFrame:
+    """The index rows of both copies with ``copy`` (0: primary) and ``node``, their leaf range.
+
+    A record that only the replica has joins the range of the primary's record before it.
+    """
+    path = new_work_path(primary.sparkSession, "placed-records")
+    rows = primary.withColumn("copy", F.lit(0)).withColumn("node", F.floor(F.col("offset") / LEAF_BYTES))
+    rows = rows.unionByName(replica.withColumn("copy", F.lit(1)).withColumn("node", F.lit(None).cast("bigint")))
+    so_far = Window.partitionBy("archive").orderBy(F.col("position").asc_nulls_last(), "copy", "offset").rowsBetween(Window.unboundedPreceding, 0)
+    rows.withColumn("node", F.coalesce(F.last("node", ignorenulls=True).over(so_far), F.lit(0).cast("bigint"))).write.parquet(path)
+    return primary.sparkSession.read.parquet(path)
+
+
 def _node_hash(order: str):
     children = F.array_sort(F.collect_list(F.struct(F.col(order).alias("at"), F.col("digest"))))
     return F.sha2(F.array_join(F.transform(children, lambda c: F.concat_ws(":", c["at"].cast("string"), c["digest"])), ","), 256).alias("digest")
 
 
-def build_tree(index: DataFrame, depth: int) -> list[DataFrame]:
+def build_tree(placed: DataFrame, depth: int) -> list[DataFrame]:
     """Levels (archive, node, digest) from the leaf ranges up to one root an archive."""
-    spark = index.sparkSession
-    path = new_work_path(spark, "hash-tree")
-    index.withColumn("node", F.floor(F.col("offset") / LEAF_BYTES)).groupBy("archive", "node").agg(_node_hash("offset")).write.parquet(path)
-    levels = [spark.read.parquet(path)]
+    path = new_work_path(placed.sparkSession, "hash-tree")
+    placed.groupBy("archive", "node").agg(_node_hash("position")).write.parquet(path)
+    levels = [placed.sparkSession.read.parquet(path)]
     for _ in range(depth):
         below = levels[-1].withColumnRenamed("node", "child")
         levels.append(below.withColumn("node", F.floor(F.col("child") / FANOUT)).groupBy("archive", "node").agg(_node_hash("child")))
@@ -77,30 +90,30 @@ def _differing(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
 def audit_replicas(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """Records that differ between two replicas of the same archives (see ``index_records`` for the columns).
 
-    One row per damaged place: archive, offset, length, status, and both digests.
-    ``status`` is ``changed``, ``missing`` (only the primary has a record there) or
-    ``extra``. A record whose length changed moves all later records of its archive,
-    which are then reported too. Null records count as empty, and repeated records
-    at one offset are compared together. Empty replicas give no rows.
+    One row per damaged record: archive, offset, length, status, and both digests.
+    ``status`` is ``changed``, ``missing`` (only the primary has a record with that
+    position) or ``extra``. Offsets and lengths are those in the primary, of extra records
+    those in the replica. Null records count as empty, and records that share a position, or
+    have none, are compared together. Two empty replicas give no rows.
     """
-    a, b = index_records(primary), index_records(replica)
-    end = max(x.agg(F.max("offset")).first()[0] or 0 for x in (a, b))
+    placed = place_records(index_records(primary), index_records(replica))
+    copies = [placed.where(F.col("copy") == n) for n in (0, 1)]
+    end = placed.agg(F.max("node")).first()[0] or 0
     depth = 0
-    while end // (LEAF_BYTES * FANOUT**depth):
+    while end // FANOUT**depth:
         depth += 1
-    trees = build_tree(a, depth), build_tree(b, depth)
+    trees = [build_tree(copy, depth) for copy in copies]
     suspects = _differing(trees[0][depth], trees[1][depth], ["archive", "node"]).select("archive", "node")
     for level in range(depth - 1, -1, -1):
         parents = suspects.withColumnRenamed("node", "parent")
         below = [t[level].withColumn("parent", F.floor(F.col("node") / FANOUT)).join(parents, ["archive", "parent"], "left_semi") for t in trees]
         suspects = _differing(*below, ["archive", "node"]).select("archive", "node")
-    damaged = []
-    for index in (a, b):
-        inside = index.withColumn("node", F.floor(F.col("offset") / LEAF_BYTES)).join(suspects, ["archive", "node"], "left_semi")
-        damaged.append(inside.groupBy("archive", "offset").agg(F.max("length").alias("length"), F.array_join(F.array_sort(F.collect_list("digest")), ",").alias("digest")))
-    left = damaged[0].withColumnsRenamed({"length": "la", "digest": "primary_digest"})
-    right = damaged[1].withColumnsRenamed({"length": "lb", "digest": "replica_digest"})
-    status = F.when(F.col("replica_digest").isNull(), "missing").when(F.col("primary_digest").isNull(), "extra").otherwise("changed")
-    return left.join(right, ["archive", "offset"], "full").where(~F.col("primary_digest").eqNullSafe(F.col("replica_digest"))).select(
-        "archive", "offset", F.coalesce("la", "lb").alias("length"), status.alias("status"), "primary_digest", "replica_digest",
+    inside = placed.join(suspects, ["archive", "node"], "left_semi")
+    of = lambda copy, value: F.when(F.col("copy") == copy, F.col(value))
+    digest = lambda copy: F.nullif(F.array_join(F.array_sort(F.collect_list(of(copy, "digest"))), ","), F.lit(""))
+    found = inside.groupBy("archive", "position").agg(
+        F.coalesce(F.min(of(0, "offset")), F.min(of(1, "offset"))).alias("offset"), F.coalesce(F.max(of(0, "length")), F.max(of(1, "length"))).alias("length"),
+        digest(0).alias("primary_digest"), digest(1).alias("replica_digest"),
     )
+    status = F.when(F.col("replica_digest").isNull(), "missing").when(F.col("primary_digest").isNull(), "extra").otherwise("changed")
+    return found.where(~F.col("primary_digest").eqNullSafe(F.col("replica_digest"))).select("archive", "offset", "length", status.alias("status"), "primary_digest", "replica_digest")

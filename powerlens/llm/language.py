@@ -96,23 +96,19 @@ class Model:
         return self.languages[int(score.argmax())], float(1 / share.sum())
 
 
-def learn_languages(labelled: DataFrame, docs_per_language: int = 1500, entries_per_kind: int = 20_000) -> Model:
+def learn_languages(labelled: DataFrame, docs_per_language: int = 1500) -> Model:
     """A model from ``labelled`` (doc_id, lang, text).
 
     About ``docs_per_language`` documents of each language are read, chosen by a
-    hash of their id, and the ``entries_per_kind`` most frequent words and n-grams
-    of each length are kept for each language. An entry kept for one language keeps
-    its counts in all of them. Rows without a language are left out.
+    hash of their id, and all their words and n-grams are counted. Rows without a
+    language are left out.
     """
     known = labelled.where("lang is not null")
     sizes = known.groupBy("lang").count()
     at_random = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1_000_000)) < F.lit(1_000_000.0 * docs_per_language) / F.col("count")
     sample = known.join(F.broadcast(sizes), "lang").where(at_random).select("lang", F.col("text").cast("string"))
     counted = sample.mapInArrow(_count, "lang string, kind int, entry string, n long").groupBy("lang", "kind", "entry").agg(F.sum("n").alias("n"))
-    group = Window.partitionBy("lang", "kind")
-    ranked = counted.withColumn("total", F.sum("n").over(group)).withColumn("place", F.row_number().over(group.orderBy(F.desc("n"), "entry")))
-    best = ranked.withColumn("best", F.min("place").over(Window.partitionBy("kind", "entry")))
-    rows = best.where(F.col("best") <= entries_per_kind).select("lang", "kind", "entry", "n", "total").toArrow().to_pydict()
+    rows = counted.withColumn("total", F.sum("n").over(Window.partitionBy("lang", "kind"))).toArrow().to_pydict()
     totals = dict(zip(zip(rows["lang"], rows["kind"]), rows["total"]))
     return Model(list(zip(rows["lang"], rows["kind"], rows["entry"], rows["n"])), totals)
 

@@ -75,11 +75,11 @@ def test_no_labelled_language(spark):
     assert language.identify_languages(spark.createDataFrame([(1, "word")], "doc_id long, text string"), model).first()["lang_pred"] == "und"
 
 
-def test_entry_kept_for_one_language_counts_in_all(spark):
+def test_every_entry_counts_in_all_languages(spark):
     """The languages are made up for the test."""
     rows = [(1, "aa", "shared shared shared other"), (2, "bb", "most most most most shared shared")]
-    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"), entries_per_kind=1)
-    assert "other" not in model.entries
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    assert {"other", "most", "shared"} <= model.entries.keys()
     assert np.exp(model.logs[model.entries["shared"]]) == pytest.approx([3.5 / 5, 2.5 / 7])
 
 
@@ -133,6 +133,29 @@ def test_audit_finds_damaged_records(spark):
     assert fixity.audit_replicas(records, records.limit(0)).where("status = 'missing'").count() == 2501
 
 
+def test_audit_matches_a_plain_comparison(spark, monkeypatch):
+    """Lost, added, shortened and lengthened records, made up for the test, each give one row."""
+    monkeypatch.setattr(fixity, "LEAF_BYTES", 500)
+    rnd = random.Random(8)
+    good = {(a, p): bytes(rnd.randrange(256) for _ in range(rnd.randrange(90))) for a in ("x", "y", "z") for p in range(0, 900, 2)}
+    bad = dict(good)
+    for key in rnd.sample(sorted(good), 12):
+        change = rnd.randrange(3)
+        if change == 0:
+            del bad[key]
+        else:
+            bad[key] = bad[key][:-5] if change == 1 else bad[key] + b"more"
+    bad |= {("x", 1): b"added", ("y", 901): b"added", ("new", 4): b"added"}
+    bad = {k: v for k, v in bad.items() if k[0] != "z" or k[1] > 10}
+    table = lambda rows: spark.createDataFrame([(a, p, bytearray(r)) for (a, p), r in rows.items()], "archive string, position long, record binary")
+    want = {k: "missing" if k not in bad else "extra" if k not in good else "changed" for k in good.keys() | bad.keys() if good.get(k) != bad.get(k)}
+    found = fixity.audit_replicas(table(good), table(bad)).collect()
+    places = lambda rows: {(r["archive"], r["offset"], r["digest"]): (r["archive"], r["position"]) for r in fixity.index_records(table(rows)).collect()}
+    old, new = places(good), places(bad)
+    got = {(new if r["status"] == "extra" else old)[r["archive"], r["offset"], r["primary_digest"] or r["replica_digest"]]: r["status"] for r in found}
+    assert got == want and len(found) == len(want)
+
+
 def flow(groups, slot):
     """Blocks that one member of each group should have had after ``slot`` slots."""
     low, high = 0.0, max(blocks / weight for blocks, weight, _ in groups)
