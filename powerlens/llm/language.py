@@ -3,8 +3,7 @@
 A word that the model knows counts with its log frequency in each language. For
 any other word the longest n-grams that the model knows, from six letters down
 to one, stand in. The model is learned from a bounded sample of labelled
-documents and keeps a bounded number of entries per language, so it can be sent
-to every task; prediction reads every text in full.
+documents, so it can be sent to every task; prediction reads every text in full.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -46,20 +45,14 @@ def _count(batches):
 class Model:
     """Log frequencies of words and n-grams: one row an entry, one column a language."""
 
-    def __init__(self, rows: list[tuple[str, int, str, int]], totals: dict[tuple[str, int], int]):
-        self.languages = sorted({r[0] for r in rows})
-        column = {lang: i for i, lang in enumerate(self.languages)}
-        self.entries: dict[tuple[int, str] | str, int] = {}
-        counts = []
-        for lang, kind, entry, n in rows:
-            at = self.entries.setdefault(entry if kind == 0 else (kind, entry), len(self.entries))
-            if at == len(counts):
-                counts.append([0.0] * len(column))
-            counts[at][column[lang]] = n
-        kinds = np.array([k[0] if isinstance(k, tuple) else 0 for k in self.entries], int)
-        size = np.array([[totals.get((lang, kind), 0) + 1.0 for lang in self.languages] for kind in range(LONGEST + 1)])
-        share = (np.array(counts).reshape(-1, len(column)) + 0.5) / size[kinds] if counts else np.zeros((0, 0))
-        self.logs = np.log(share).astype(np.float32)
+    def __init__(self, languages: list[str], entries: list[str], kinds: np.ndarray, counts: np.ndarray):
+        """``counts`` has a row for each entry; n-grams are entered with their length in front, words as they are."""
+        spoken = counts.sum(0) > 0
+        counts = counts[:, spoken]
+        self.languages = [lang for lang, known in zip(languages, spoken) if known]
+        self.entries = dict(zip(entries, range(len(entries))))
+        size = np.array([counts[kinds == kind].sum(0) + 1.0 for kind in range(LONGEST + 1)])
+        self.logs = np.log((counts + 0.5) / size[kinds]).astype(np.float32)
         self.cache: dict[str, tuple[int, ...]] = {}
 
     def __getstate__(self):
@@ -70,7 +63,7 @@ class Model:
         if (at := self.entries.get(word)) is not None:
             return (at,)
         for n in range(min(LONGEST, len(word) + 2), 0, -1):
-            if found := [self.entries[n, g] for g in grams(word, n) if (n, g) in self.entries]:
+            if found := [at for g in grams(word, n) if (at := self.entries.get(f"{n}{g}")) is not None]:
                 return tuple(found)
         return ()
 
@@ -108,9 +101,12 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 1500) -> Model
     at_random = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1_000_000)) < F.lit(1_000_000.0 * docs_per_language) / F.col("count")
     sample = known.join(F.broadcast(sizes), "lang").where(at_random).select("lang", F.col("text").cast("string"))
     counted = sample.mapInArrow(_count, "lang string, kind int, entry string, n long").groupBy("lang", "kind", "entry").agg(F.sum("n").alias("n"))
-    rows = counted.withColumn("total", F.sum("n").over(Window.partitionBy("lang", "kind"))).toArrow().to_pydict()
-    totals = dict(zip(zip(rows["lang"], rows["kind"]), rows["total"]))
-    return Model(list(zip(rows["lang"], rows["kind"], rows["entry"], rows["n"])), totals)
+    languages = sorted(r["lang"] for r in sizes.select("lang").collect())
+    by_language = [F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("n"))), F.lit(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
+    key = F.when(F.col("kind") > 0, F.concat(F.col("kind").cast("string"), "entry")).otherwise(F.col("entry"))
+    rows = counted.groupBy("kind", "entry").agg(F.count("*").alias("rows"), *by_language).select(key.alias("entry"), "kind", *(f"n{i}" for i in range(len(languages)))).toArrow()
+    counts = np.stack([rows[f"n{i}"].to_numpy() for i in range(len(languages))], 1) if languages else np.zeros((0, 0))
+    return Model(languages, rows["entry"].to_pylist(), rows["kind"].to_numpy(), counts)
 
 
 def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
