@@ -69,11 +69,15 @@ def _choice_key() -> Column:
     return F.struct(prio, -F.unix_micros("fetched_at"), F.col("doc_id"))
 
 
+def chosen_ids(downloads: DataFrame) -> DataFrame:
+    """The doc_id of one of the accepted ``downloads`` per (market, zone, name): primary, then latest, then smallest id."""
+    return downloads.groupBy(*SERIES, "name").agg(F.min_by("doc_id", _choice_key()).alias("doc_id")).select("doc_id")
+
+
 def choose_documents(files: DataFrame) -> DataFrame:
-    """One accepted document per (market, zone, name): primary, then latest, then smallest id."""
+    """The chosen accepted document of each (market, zone, name)."""
     ok = files.where(accepted(files))
-    pick = ok.groupBy(*SERIES, "name").agg(F.min_by("doc_id", _choice_key()).alias("doc_id"))
-    return ok.join(pick.select("doc_id"), "doc_id", "left_semi")
+    return ok.join(chosen_ids(ok), "doc_id", "left_semi")
 
 
 def resolve_reports(manifest: DataFrame, files: DataFrame) -> DataFrame:
