@@ -66,40 +66,43 @@ def compare_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def load_batch(spark: SparkSession, tables_dir: str, output_path: str, feed: str, batch: DataFrame, as_of: date, log_path: str) -> None:
-    """Merge ``batch`` into the table of ``feed``, publish it under ``output_path`` and log what changed.
+def load_batch(spark: SparkSession, output_path: str, feed: str, batch: DataFrame, as_of: date, log_path: str) -> None:
+    """Merge ``batch`` into the table of ``feed`` published under ``output_path``, publish it again and log what changed.
 
-    A published table is gone on from; the first load starts from ``tables_dir``. An
-    interval in the batch replaces the stored rows of its series and start time, and all
-    other rows stay. Without a batch the table stays as it is.
+    An interval in the batch replaces the stored rows of its series and start time, and
+    all other rows stay. An empty batch leaves the table as it is.
     """
     name, columns = FEEDS[feed]
-    target = tables.table_path(output_path, name)
-    begun = version_of(spark, target) is not None
-    source = target if begun else tables.table_path(tables_dir, name)
-    stored = tables.read_path(spark, source).select(*columns)
     times = batch.agg(F.min("start_time").alias("first"), F.max("start_time").alias("last")).first()
     if times["first"] is None:
-        if not begun:
-            publish(spark, source, target, stored, set(), "trade_date")
         return
+    path = tables.table_path(output_path, name)
+    stored = tables.read_path(spark, path).select(*columns)
     near = stored.where(F.col("start_time").between(F.lit(times["first"]), F.lit(times["last"])))
     log = compare_batch(near, batch.select(*columns)).select(F.lit(as_of).alias("as_of"), F.lit(feed).alias("feed"), "*")
     log.write.mode("append").parquet(log_path)
-    publish_merged(spark, source, target, stored, batch, *NO_DAYS)
+    publish_merged(spark, path, path, stored, batch, *NO_DAYS)
 
 
 def replay_nightly_loads(spark, tables_dir, first: date = FIRST_MORNING, last: date = LAST_MORNING, output_path: str | None = None):
     """Run the nightly load for every morning from ``first`` to ``last`` and return what each run changed.
 
     One row per morning, feed, series and trade date that had reports. Both price tables are
-    published under ``output_path`` after every run.
+    published under ``output_path`` after every run. Tables published there already are gone
+    on from; otherwise the first run starts from those in ``tables_dir``.
     """
     out, log_path = output_path or new_work_path(spark, "replayed-loads"), new_work_path(spark, "load-log")
     spark.createDataFrame([], LOG).write.parquet(log_path)
-    parsed = {feed: parse_downloads(spark, tables_dir, feed) for feed in FEEDS}
+    parsed = {}
+    for feed, (name, columns) in FEEDS.items():
+        source, target = tables.table_path(tables_dir, name), tables.table_path(out, name)
+        if version_of(spark, target) is None:
+            publish(spark, source, target, tables.read_path(spark, source).select(*columns), set(), "trade_date")
+        downloads, rows = parse_downloads(spark, tables_dir, feed)
+        parsed[feed] = downloads, rows, {r["trade_date"] for r in rows.select("trade_date").distinct().collect()}
     for morning in range((last - first).days + 1):
         as_of = first + timedelta(days=morning)
-        for feed, (downloads, rows) in parsed.items():
-            load_batch(spark, tables_dir, out, feed, batch_of(downloads, rows, as_of), as_of, log_path)
+        for feed, (downloads, rows, dates) in parsed.items():
+            if dates.intersection(refresh_window(as_of)):
+                load_batch(spark, out, feed, batch_of(downloads, rows, as_of), as_of, log_path)
     return spark.read.schema(LOG).parquet(log_path)
