@@ -5,7 +5,7 @@ Jobs with ``start`` and ``end`` cover the trade dates between them; a side left
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,9 +154,20 @@ def weekly_market_report(spark, tables_dir, start: date | None = None, end: date
     return weekly.weekly_market_report(_imb_days(spark, tables_dir, start, end), tables.day_ahead(spark, tables_dir, start, end))
 
 
-def volume_weighted_capture(spark, tables_dir):
+def _starting(rows, start: date | None, end: date | None):
+    """Rows that start on the UTC days from ``start`` to ``end``, as a range of times that reaches the scan."""
+    if start is not None:
+        rows = rows.where(F.col("start_time") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        rows = rows.where(F.col("start_time") < F.lit(end + timedelta(days=1)).cast("timestamp"))
+    return rows
+
+
+def volume_weighted_capture(spark, tables_dir, start: date | None = None, end: date | None = None):
+    """Cost and capture rate of the contracted volumes of the UTC days from ``start`` to ``end``."""
     positions = tables.read_table(spark, tables_dir, "position_volumes").distinct()
-    return capture.volume_weighted_capture(positions, tables.imbalance(spark, tables_dir), tables.day_ahead(spark, tables_dir))
+    inputs = (positions, tables.imbalance(spark, tables_dir), tables.day_ahead(spark, tables_dir))
+    return capture.volume_weighted_capture(*(_starting(rows, start, end) for rows in inputs))
 
 
 def find_price_gaps(spark, tables_dir, start: date | None = None, end: date | None = None):

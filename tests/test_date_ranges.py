@@ -49,6 +49,14 @@ def test_grid_days_lie_in_the_range(spark, stored):
     assert rows_of(part) == rows_of(every.where(F.col("day").between(START, END)))
 
 
+def test_volumes_of_a_range_are_those_of_its_days(spark, stored):
+    every = imbalance.volume_weighted_capture(spark, stored)
+    days = sorted(r["day"] for r in every.select("day").distinct().collect())
+    first, last = days[len(days) // 4], days[len(days) // 2]
+    part = rows_of(imbalance.volume_weighted_capture(spark, stored, first, last))
+    assert part and part == rows_of(every.where(F.col("day").between(first, last)))
+
+
 def test_range_reaches_the_scan(spark, stored, capsys):
     imbalance.period_price_stats(spark, stored, START, END).explain("formatted")
     assert "GreaterThanOrEqual(trade_date,2024-09-01)" in capsys.readouterr().out
