@@ -29,11 +29,15 @@ def tag_feeds(imb: DataFrame, dam: DataFrame) -> DataFrame:
 
 
 def heatmap_cells(prices: DataFrame) -> DataFrame:
-    """Mean non-null price per feed, series, UTC day and hour of day."""
-    return (
-        with_day(prices).withColumn("hour", F.hour("start_time"))
-        .groupBy(*SERIES, "feed", "day", "hour").agg(F.avg("price").alias("cell"))
-    )
+    """Mean non-null price per feed, series, UTC day and hour of day.
+
+    The rows of a day are brought together before they are averaged. Distinct rows are
+    spread by all their columns, so each task would otherwise hold a part of nearly every
+    cell, almost as many parts as there are rows.
+    """
+    keys = [*SERIES, "feed", "day"]
+    d = with_day(prices).select(*keys, F.hour("start_time").alias("hour"), "price").repartition(*keys)
+    return d.groupBy(*keys, "hour").agg(F.avg("price").alias("cell"))
 
 
 def hour_day_heatmap(prices: DataFrame) -> DataFrame:
